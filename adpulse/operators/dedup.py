@@ -25,13 +25,24 @@ from adpulse.functions.timefmt import seconds_to_micros
 from adpulse.schemas import IMPRESSION_ATTRS
 
 
-def drop_redeliveries(df: DataFrame, time_col: str = "timestamp", id_col: str = "impId") -> DataFrame:
+def drop_redeliveries(df: DataFrame, time_col: str = "timestamp", id_col: str = "impId",
+                      deterministic: bool = False) -> DataFrame:
     """One row per distinct (id, time); nulls form groups of their own.
 
-    Which row of a group survives is arbitrary. On a stream, call
-    ``withWatermark`` on ``time_col`` first so that state is evicted.
+    By default which row of a group survives is arbitrary, as with
+    ``dropDuplicates`` (the only form a stream supports; call
+    ``withWatermark`` on ``time_col`` first so that state is evicted). With
+    ``deterministic`` (batch) the row with the smallest other columns, in
+    column order, strings by UTF-8 bytes and null first, survives; this is a
+    partial-then-final aggregate, just like ``dropDuplicates``.
     """
-    return df.dropDuplicates([id_col, time_col])
+    if not deterministic:
+        return df.dropDuplicates([id_col, time_col])
+    others = [c for c in df.columns if c not in (id_col, time_col)]
+    if not others:
+        return df.select(id_col, time_col).distinct()
+    agg = df.groupBy(id_col, time_col).agg(F.min(F.struct(*others)).alias("_r"))
+    return agg.select(*[F.col(c) if c in (id_col, time_col) else F.col("_r")[c].alias(c) for c in df.columns])
 
 
 def _kept_times(times: Column, window_micros: int) -> Column:
@@ -113,7 +124,11 @@ def dedup_clicks(clicks: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFram
 
 def dedup_joined(joined: DataFrame) -> DataFrame:
     """Joined clicks published twice by an at-least-once writer collapse to
-    one row per (impId, impTimestamp, timestamp)."""
+    one row per (impId, impTimestamp, timestamp); the smallest row survives.
+    Batch only (a stream uses ``dropDuplicates`` under a watermark)."""
     x = joined.filter(F.col("impId").isNotNull() & F.col("impTimestamp").isNotNull()
                       & F.col("timestamp").isNotNull())
-    return x.dropDuplicates(["impId", "impTimestamp", "timestamp"])
+    keys = ["impId", "impTimestamp", "timestamp"]
+    others = [c for c in x.columns if c not in keys]
+    agg = x.groupBy(*keys).agg(F.min(F.struct(*others)).alias("_r"))
+    return agg.select(*[F.col(c) if c in keys else F.col("_r")[c].alias(c) for c in x.columns])

@@ -67,12 +67,12 @@ def encode_click_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedup_impressions_exact(spark: SparkSession, folder: str) -> DataFrame:
     """One impression per distinct (impId, timestamp)."""
-    return dedup.drop_redeliveries(decode_impressions(spark, folder))
+    return dedup.drop_redeliveries(decode_impressions(spark, folder), deterministic=True)
 
 
 def dedup_clicks_exact(spark: SparkSession, folder: str) -> DataFrame:
     """One click per distinct (impId, timestamp)."""
-    return dedup.drop_redeliveries(decode_clicks(spark, folder))
+    return dedup.drop_redeliveries(decode_clicks(spark, folder), deterministic=True)
 
 
 def join_clicks_exact(spark: SparkSession, folder: str) -> DataFrame:
