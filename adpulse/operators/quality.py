@@ -122,3 +122,31 @@ def joined_formats(joined_messages: DataFrame) -> DataFrame:
     x = parsed.select("topic", "partition", "offset", status.alias("_s"), jt[0].alias("_t0"), jt[1].alias("_t1"))
     recs = distinct_records(x.select("topic", "partition", "offset", fmt.alias("format")))
     return recs.groupBy("partition", "format").agg(F.count(F.lit(1)).alias("records"))
+
+
+def watermark_drops(joined_messages: DataFrame, trigger_seconds: int = 120, lateness_seconds: int = 120,
+                    max_batches: int = 5_000_000) -> DataFrame:
+    """Rows a streaming per-ad report would drop as too late.
+
+    Spark drops late rows without a side output, so they are derived from
+    the log: records arrive in micro-batches of ``trigger_seconds`` of broker
+    time; the watermark of a batch is the largest click time of all earlier
+    batches minus ``lateness_seconds``; a row at or before its batch's
+    watermark is dropped. The per-batch table has one row per trigger
+    interval, so it is broadcast after a size check.
+    """
+    from adpulse.operators.offsets import _checked_broadcast
+    from adpulse.schemas import JOINED_CLICK
+    trig = trigger_seconds * 1_000_000
+    recs = validate(joined_messages.withColumnRenamed("timestamp", "broker_time"), JOINED_CLICK,
+                    keep=["topic", "partition", "offset", "broker_time"])
+    recs = distinct_records(recs.filter(F.col("timestamp").isNotNull()))
+    recs = recs.withColumn("batch", F.floor(F.unix_micros("broker_time") / trig))
+    per_batch = recs.groupBy("batch").agg(F.max(F.unix_micros("timestamp")).alias("_max"))
+    earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+    marks = per_batch.select("batch", (F.max("_max").over(earlier) - lateness_seconds * 1_000_000).alias("_wm"))
+    out = recs.join(_checked_broadcast(marks, max_batches), "batch").filter(
+        F.unix_micros("timestamp") <= F.col("_wm"))
+    return out.select("partition", "offset", "broker_time", "adId", "timestamp",
+                      F.timestamp_micros("_wm").alias("watermark"),
+                      ((F.col("_wm") - F.unix_micros("timestamp")) / 1000).cast("bigint").alias("behind_ms"))

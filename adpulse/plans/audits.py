@@ -86,3 +86,9 @@ def audit_window_counts(spark: SparkSession, folder: str) -> DataFrame:
 def daily_ad_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The stored report rolled up to clicks per ad and UTC day."""
     return report.daily_totals(stored_report(spark, folder))
+
+
+def watermark_drops(spark: SparkSession, folder: str) -> DataFrame:
+    """Joined clicks the per-ad report drops as later than its 120 s
+    watermark, replaying the topic in two-minute micro-batches of arrival."""
+    return quality.watermark_drops(tables.joined_click_messages(spark, folder))
