@@ -398,6 +398,7 @@ BY_JOB = {
     "orphan_clicks": ORPHAN_CLICKS,
     "impressions_per_ad_window": IMPRESSIONS_PER_AD_WINDOW,
     "count_valid_clicks": COUNT_VALID_CLICKS,
+    "valid_clicks_per_ad_window": COUNT_VALID_CLICKS,
     "live_valid_clicks_per_ad": LIVE_VALID_CLICKS_PER_AD,
     "ctr_per_ad_window": CTR_PER_AD_WINDOW,
     "inventory_daily_performance": INVENTORY_DAILY_PERFORMANCE,
