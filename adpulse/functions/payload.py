@@ -102,3 +102,14 @@ def with_payload_fields(messages: DataFrame, value_col: str = "value") -> DataFr
 def typed_fields(schema: RecordSchema) -> list[Column]:
     fields = F.col(FIELDS_COL)
     return [field_value(fields, n, k).alias(n) for n, k in schema.fields]
+
+
+def parse_once(parsed: DataFrame, keep: list[str], columns: list[Column]) -> DataFrame:
+    """Selects ``keep`` and the derived ``columns`` of a frame holding the
+    parsed field map.
+
+    The derived columns are produced by a generator over a one-row array, so
+    a later filter on them cannot be pushed below it and inline the JSON
+    parse once per reference: every payload is parsed exactly once.
+    """
+    return parsed.select(*keep, F.inline(F.array(F.struct(*columns))))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.config import Topics
-from adpulse.functions.payload import (FIELDS_COL, typed_fields,
+from adpulse.functions.payload import (FIELDS_COL, parse_once, typed_fields,
                                        validation_status, with_payload_fields)
 from adpulse.schemas import (BY_TOPIC, CLICK, IMPRESSION, JOINED_CLICK,
                              JOINED_COLUMNS, UNKNOWN_TOPIC, RecordSchema)
@@ -24,7 +24,7 @@ ENVELOPE = ["key", "value", "topic", "partition", "offset"]
 def _decode(messages: DataFrame, schema: RecordSchema, keep: list[str]) -> DataFrame:
     kept = [F.col(c) for c in keep]
     parsed = with_payload_fields(messages.select(*kept, F.col("value").alias("_value")), "_value")
-    return parsed.select(*kept, *typed_fields(schema))
+    return parse_once(parsed, keep, typed_fields(schema))
 
 
 def decode_impressions(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -49,8 +49,8 @@ def validate(messages: DataFrame, schema: RecordSchema, keep: list[str] | None =
     keep = keep if keep is not None else ["partition", "offset"]
     kept = [F.col(c) for c in keep]
     parsed = with_payload_fields(messages.select(*kept, F.col("value").alias("_value")), "_value")
-    return parsed.select(*kept, *typed_fields(schema),
-                         validation_status(F.col("_value"), F.col(FIELDS_COL), schema).alias("status"))
+    return parse_once(parsed, keep, [*typed_fields(schema),
+                                     validation_status(F.col("_value"), F.col(FIELDS_COL), schema).alias("status")])
 
 
 def topic_status(messages: DataFrame, fail_on_malformed: bool = False) -> DataFrame:
@@ -66,7 +66,7 @@ def topic_status(messages: DataFrame, fail_on_malformed: bool = False) -> DataFr
         schema = BY_TOPIC[topic]
         status = F.when(F.col("topic") == topic,
                         validation_status(F.col("_value"), F.col(FIELDS_COL), schema)).otherwise(status)
-    out = parsed.select("topic", "partition", "offset", "timestamp", status.alias("status"))
+    out = parse_once(parsed, ["topic", "partition", "offset", "timestamp"], [status.alias("status")])
     if fail_on_malformed:
         out = out.withColumn(
             "status",

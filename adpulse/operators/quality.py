@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adpulse.config import Topics
-from adpulse.functions.payload import FIELDS_COL, validation_status, with_payload_fields
+from adpulse.functions.payload import FIELDS_COL, parse_once, validation_status, with_payload_fields
 from adpulse.functions.timefmt import utc_hour
 from adpulse.operators.decode import distinct_records, topic_status, validate
 from adpulse.schemas import BY_TOPIC, IMPRESSION_ATTRS, JOINED_CLICK, OK
@@ -119,7 +119,7 @@ def joined_formats(joined_messages: DataFrame) -> DataFrame:
            .when((F.col("_t0") == "STRING") & (F.col("_t1") == "STRING"), F.lit("iso"))
            .when((F.col("_t0") == "BIGINT") & (F.col("_t1") == "BIGINT"), F.lit("millis"))
            .otherwise(F.lit("mixed")))
-    x = parsed.select("topic", "partition", "offset", status.alias("_s"), jt[0].alias("_t0"), jt[1].alias("_t1"))
+    x = parse_once(parsed, ["topic", "partition", "offset"], [status.alias("_s"), jt[0].alias("_t0"), jt[1].alias("_t1")])
     recs = distinct_records(x.select("topic", "partition", "offset", fmt.alias("format")))
     return recs.groupBy("partition", "format").agg(F.count(F.lit(1)).alias("records"))
 
