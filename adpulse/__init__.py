@@ -13,6 +13,16 @@ Subpackages:
 * ``plans``     - ready-made jobs over a folder of message tables
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from adpulse.config import Policy, Topics
 
+# Functions of this package that run on executors (Pandas functions of the
+# stateful and hot-id paths) are shipped with their code, so executors need
+# not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 __all__ = ["Policy", "Topics"]

@@ -78,10 +78,13 @@ def topic_status(messages: DataFrame, fail_on_malformed: bool = False) -> DataFr
     return out
 
 
-def distinct_records(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """One row per record: rows repeated at the same (topic, partition, offset)
-    are copies of one record."""
-    return df.dropDuplicates(keys or ["topic", "partition", "offset"])
+def distinct_records(df: DataFrame) -> DataFrame:
+    """One row per record. Rows repeated at the same (topic, partition,
+    offset) are exact copies of one record, so every column derived from a
+    row is equal across its copies and ``distinct`` over the projected
+    columns keeps one per record - a hash aggregate on narrow columns,
+    with map-side combining of the copies."""
+    return df.distinct()
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:

@@ -60,20 +60,34 @@ def _kept_times(times: Column, window_micros: int) -> Column:
     return F.aggregate(rest, init, step)["kept"]
 
 
+# Ids with more distinct times than this take the split path of
+# ``adpulse.operators.hot_keys``; the others are scanned whole.
+HOT_KEY_EVENTS = 200_000
+
+
 def keep_spaced(pairs: DataFrame, key: str, time_col: str, window_seconds: float,
-                flag_col: str | None = None) -> DataFrame:
+                flag_col: str | None = None, hot_threshold: int | None = HOT_KEY_EVENTS) -> DataFrame:
     """Applies the policy rule to ``pairs``: distinct (key, time) rows with
     non-null key and time, plus any payload columns.
 
     Returns the kept rows, or with ``flag_col`` every row and a boolean
-    telling whether it was kept. Batch only.
+    telling whether it was kept. Keys with more than ``hot_threshold``
+    distinct times are split across tasks (``None`` disables the split).
+    Batch only.
     """
+    if hot_threshold is not None:
+        return _keep_spaced_with_hot_keys(pairs, key, time_col, window_seconds, flag_col, hot_threshold)
+    return _keep_spaced_scan(pairs, key, time_col, window_seconds, flag_col)
+
+
+def _keep_spaced_scan(pairs: DataFrame, key: str, time_col: str, window_seconds: float,
+                      flag_col: str | None) -> DataFrame:
     w_micros = seconds_to_micros(window_seconds)
     payload = [c for c in pairs.columns if c not in (key, time_col)]
-    w = Window.partitionBy(key).orderBy("_t")
+    w = Window.partitionBy(key).orderBy(time_col)
     clustered = (pairs
                  .withColumn("_t", F.unix_micros(F.col(time_col)))
-                 .withColumn("_gap", F.col("_t") - F.lag("_t").over(w))
+                 .withColumn("_gap", F.col("_t") - F.unix_micros(F.lag(time_col).over(w)))
                  .withColumn("_start", F.when(F.col("_gap").isNull() | (F.col("_gap") >= w_micros), F.col("_t")))
                  .withColumn("_cluster", F.max("_start").over(w.rowsBetween(Window.unboundedPreceding, 0))))
     row = F.struct(F.col("_t"), F.col(time_col), *[F.col(c) for c in payload])
@@ -87,12 +101,36 @@ def keep_spaced(pairs: DataFrame, key: str, time_col: str, window_seconds: float
                           F.array_contains("_kept", F.col("_r")["_t"]).alias(flag_col))
 
 
+def _keep_spaced_with_hot_keys(pairs: DataFrame, key: str, time_col: str, window_seconds: float,
+                               flag_col: str | None, hot_threshold: int) -> DataFrame:
+    from adpulse.operators.hot_keys import keep_spaced_split
+    w_micros = seconds_to_micros(window_seconds)
+    t = F.unix_micros(F.col(time_col))
+    # Partial aggregation makes this count skew-proof. At most
+    # rows / hot_threshold ids can be hot; adaptive execution measures the
+    # list once it is computed and broadcasts it when it is small.
+    stats = (pairs.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.min(t).alias("lo"), F.max(t).alias("hi"))
+             .filter(F.col("n") > hot_threshold))
+    hot = stats.select(F.col(key).alias("_hk"))
+    is_hot = F.col("_hk").isNotNull()
+    tagged = pairs.join(hot, pairs[key] == F.col("_hk"), "left")
+    normal = _keep_spaced_scan(tagged.filter(~is_hot).drop("_hk"), key, time_col, window_seconds, flag_col)
+    hot_rows = tagged.filter(is_hot).drop("_hk").withColumn("_t", t)
+    marks = keep_spaced_split(hot_rows.select(F.col(key).alias("_k"), "_t"),
+                              stats.select(F.col(key).alias("_k"), "n", "lo", "hi"), w_micros)
+    joined = hot_rows.join(marks, (hot_rows[key] == marks["_k"]) & (hot_rows["_t"] == marks["_t"]))
+    cols = [F.col(c) for c in pairs.columns if c != "_t"]
+    if flag_col is None:
+        return normal.unionByName(joined.filter("_kept").select(*cols))
+    return normal.unionByName(joined.select(*cols, F.col("_kept").alias(flag_col)))
+
+
 def impression_pairs(imps: DataFrame) -> DataFrame:
     """Distinct (impId, timestamp) of impressions with both set; where rows of
     a pair differ, the smallest (requestId, adId, userId, deviceId,
-    inventoryId) wins, strings by UTF-8 bytes, null first. Partitioned by
-    impId so the policy pass after it needs no further exchange."""
-    x = imps.filter(F.col("impId").isNotNull() & F.col("timestamp").isNotNull()).repartition("impId")
+    inventoryId) wins, strings by UTF-8 bytes, null first. The aggregate
+    shuffles on (impId, timestamp), so a hot impId is spread over tasks."""
+    x = imps.filter(F.col("impId").isNotNull() & F.col("timestamp").isNotNull())
     agg = x.groupBy("impId", "timestamp").agg(F.min(F.struct(*IMPRESSION_ATTRS)).alias("_a"))
     return agg.select("impId", *[F.col("_a")[c].alias(c) for c in IMPRESSION_ATTRS], "timestamp")
 
@@ -100,7 +138,7 @@ def impression_pairs(imps: DataFrame) -> DataFrame:
 def click_pairs(clicks: DataFrame, with_rows: bool = False) -> DataFrame:
     """Distinct (impId, timestamp) of clicks with both set; the smallest
     clickUrl wins, null first. ``rows`` counts the input rows of a pair."""
-    x = clicks.filter(F.col("impId").isNotNull() & F.col("timestamp").isNotNull()).repartition("impId")
+    x = clicks.filter(F.col("impId").isNotNull() & F.col("timestamp").isNotNull())
     aggs = [F.min(F.struct("clickUrl")).alias("_a")]
     if with_rows:
         aggs.append(F.count(F.lit(1)).alias("rows"))

@@ -41,7 +41,7 @@ def redelivery_rate(spark: SparkSession, folder: str) -> DataFrame:
 def ingested_impressions(spark: SparkSession, folder: str) -> DataFrame:
     """Valid impression records, one per (partition, offset)."""
     v = decode.validate(tables.impression_messages(spark, folder), IMPRESSION)
-    return decode.distinct_records(v.filter(F.col("status") == "ok"), ["partition", "offset"]).drop("status")
+    return decode.distinct_records(v.filter(F.col("status") == "ok")).drop("status")
 
 
 def conflicting_redeliveries(spark: SparkSession, folder: str) -> DataFrame:

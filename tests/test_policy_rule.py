@@ -53,3 +53,28 @@ def test_idempotent(spark):
     first = run(spark, rows)
     again = run(spark, [("a", t) for t in first["a"]])
     assert first == again
+
+
+def run_split(spark, rows, threshold=3):
+    df = spark.createDataFrame(rows, "k string, s double").select(
+        "k", F.timestamp_micros((F.col("s") * 1_000_000).cast("long")).alias("timestamp")).distinct()
+    got = {}
+    for r in keep_spaced(df, "k", "timestamp", W, hot_threshold=threshold).collect():
+        got.setdefault(r["k"], []).append(round(r["timestamp"].timestamp(), 6))
+    return {k: sorted(v) for k, v in got.items()}
+
+
+@settings(max_examples=15, deadline=None)
+@given(events)
+def test_hot_key_split_matches_brute_force(spark, rows):
+    want = {k: brute([t for kk, t in rows if kk == k]) for k in {k for k, _ in rows}}
+    assert run_split(spark, rows) == want
+
+
+def test_hot_key_spanning_many_chunks(spark):
+    # One id with a dense run and gaps, spread over many chunks of 64 windows.
+    times = [i * 7.5 for i in range(3000)] + [40_000 + i * 61.0 for i in range(200)]
+    rows = [("hot", t) for t in times] + [("cold", 0.0), ("cold", 30.0), ("cold", 60.0)]
+    got = run_split(spark, rows, threshold=100)
+    assert got["hot"] == brute(times)
+    assert got["cold"] == [0.0, 60.0]
