@@ -20,7 +20,7 @@ def brute(times):
 
 def run(spark, rows):
     df = spark.createDataFrame(rows, "k string, s double").select(
-        "k", F.timestamp_micros((F.col("s") * 1_000_000).cast("long")).alias("timestamp")).distinct()
+        "k", F.timestamp_micros(F.round(F.col("s") * 1_000_000).cast("long")).alias("timestamp")).distinct()
     out = keep_spaced(df, "k", "timestamp", W).collect()
     got = {}
     for r in out:
@@ -57,7 +57,7 @@ def test_idempotent(spark):
 
 def run_split(spark, rows, threshold=3):
     df = spark.createDataFrame(rows, "k string, s double").select(
-        "k", F.timestamp_micros((F.col("s") * 1_000_000).cast("long")).alias("timestamp")).distinct()
+        "k", F.timestamp_micros(F.round(F.col("s") * 1_000_000).cast("long")).alias("timestamp")).distinct()
     got = {}
     for r in keep_spaced(df, "k", "timestamp", W, hot_threshold=threshold).collect():
         got.setdefault(r["k"], []).append(round(r["timestamp"].timestamp(), 6))
