@@ -112,10 +112,11 @@ def _keep_spaced_with_hot_keys(pairs: DataFrame, key: str, time_col: str, window
     stats = (pairs.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.min(t).alias("lo"), F.max(t).alias("hi"))
              .filter(F.col("n") > hot_threshold))
     hot = stats.select(F.col(key).alias("_hk"))
-    is_hot = F.col("_hk").isNotNull()
-    tagged = pairs.join(hot, pairs[key] == F.col("_hk"), "left")
-    normal = _keep_spaced_scan(tagged.filter(~is_hot).drop("_hk"), key, time_col, window_seconds, flag_col)
-    hot_rows = tagged.filter(is_hot).drop("_hk").withColumn("_t", t)
+    # Semi and anti joins: when no id is hot, adaptive execution sees an
+    # empty build side and removes the split path from the running plan.
+    on = pairs[key] == hot["_hk"]
+    normal = _keep_spaced_scan(pairs.join(hot, on, "left_anti"), key, time_col, window_seconds, flag_col)
+    hot_rows = pairs.join(hot, on, "left_semi").withColumn("_t", t)
     marks = keep_spaced_split(hot_rows.select(F.col(key).alias("_k"), "_t"),
                               stats.select(F.col(key).alias("_k"), "n", "lo", "hi"), w_micros)
     joined = hot_rows.join(marks, (hot_rows[key] == marks["_k"]) & (hot_rows["_t"] == marks["_t"]))

@@ -193,10 +193,19 @@ def valid_clicks_per_ad_window(spark: SparkSession, folder: str) -> DataFrame:
     return counts.flatten_window(out)
 
 
+def _valid_sides(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY):
+    """Valid impressions and valid clicks from one valid-impression plan."""
+    vimps = valid_impressions(spark, folder, policy)
+    kept = dedup.dedup_clicks(decode_clicks(spark, folder), policy)
+    return vimps, attribution.attribute_clicks(vimps, kept, policy.imp_valid_seconds)
+
+
 def ctr_per_ad_window(spark: SparkSession, folder: str) -> DataFrame:
     """Valid clicks over valid impressions per ad per two-minute window."""
-    imps = impressions_per_ad_window(spark, folder)
-    clicks = valid_clicks_per_ad_window(spark, folder).withColumnRenamed("count", "clicks")
+    vimps, vclicks = _valid_sides(spark, folder)
+    window = DEFAULT_POLICY.report_window
+    imps = counts.flatten_window(counts.per_ad_window(vimps, "timestamp", window, count_name="impressions"))
+    clicks = counts.flatten_window(counts.per_ad_window(vclicks, "timestamp", window, count_name="clicks"))
     i, c = imps.alias("i"), clicks.alias("c")
     j = i.join(c, (F.col("i.window_start") == F.col("c.window_start")) & F.col("i.adId").eqNullSafe(F.col("c.adId")),
                "full_outer")
@@ -212,9 +221,10 @@ def ctr_per_ad_window(spark: SparkSession, folder: str) -> DataFrame:
 
 def inventory_daily_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Per placement and UTC day: valid impressions, valid clicks, CTR."""
-    imps = (valid_impressions(spark, folder).withColumn("day", utc_day(F.col("timestamp")))
+    vimps, vclicks = _valid_sides(spark, folder)
+    imps = (vimps.withColumn("day", utc_day(F.col("timestamp")))
             .groupBy("day", "inventoryId").agg(F.count(F.lit(1)).alias("impressions")))
-    clicks = (valid_clicks(spark, folder).withColumn("day", utc_day(F.col("timestamp")))
+    clicks = (vclicks.withColumn("day", utc_day(F.col("timestamp")))
               .groupBy("day", "inventoryId").agg(F.count(F.lit(1)).alias("clicks")))
     i, c = imps.alias("i"), clicks.alias("c")
     j = i.join(c, (F.col("i.day") == F.col("c.day")) & F.col("i.inventoryId").eqNullSafe(F.col("c.inventoryId")),
