@@ -377,7 +377,17 @@ c AS (SELECT {_WIN.format(t='"timestamp"')} AS window_start, adId, count(*) AS n
 SELECT window_start, window_start + INTERVAL 2 MINUTE AS window_end, adId, n AS "count", '' AS "time" FROM c
 WHERE window_start + INTERVAL 2 MINUTE <= (SELECT max("timestamp") FROM jck) - INTERVAL 120 SECOND"""
 
+INGEST_IMPRESSIONS = f"""WITH {IMP}
+SELECT DISTINCT "partition", "offset", impId, {_ATTRS}, "timestamp" FROM imp WHERE status = 'ok'"""
+INGEST_CLICKS = f"""WITH {CLK}
+SELECT DISTINCT "partition", "offset", impId, clickUrl, "timestamp" FROM clk WHERE status = 'ok'"""
+INGEST_JOINED_CLICKS = f"""WITH {JCK}
+SELECT DISTINCT "partition", "offset", impId, {_ATTRS}, clickUrl, impTimestamp, "timestamp" FROM jck WHERE status = 'ok'"""
+
 BY_JOB = {
+    "ingest_impressions": INGEST_IMPRESSIONS,
+    "ingest_clicks": INGEST_CLICKS,
+    "ingest_joined_clicks": INGEST_JOINED_CLICKS,
     "decode_impressions": DECODE_IMPRESSIONS,
     "decode_clicks": DECODE_CLICKS,
     "decode_joined_clicks": DECODE_JOINED_CLICKS,

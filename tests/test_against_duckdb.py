@@ -8,7 +8,8 @@ from adpulse.plans import audits, batch, duckdb_sql, streams
 from compare import diff, duck_connection
 
 BATCH_JOBS = [n for n in duckdb_sql.BY_JOB if hasattr(batch, n) or hasattr(audits, n)]
-STREAM_JOBS = ["report_clicks_per_ad", "count_valid_clicks", "live_valid_clicks_per_ad", "upsert_window_counts"]
+STREAM_JOBS = ["report_clicks_per_ad", "count_valid_clicks", "live_valid_clicks_per_ad", "upsert_window_counts",
+               "ingest_impressions", "ingest_clicks", "ingest_joined_clicks"]
 
 
 def job(name):
