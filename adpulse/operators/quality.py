@@ -130,10 +130,11 @@ def watermark_drops(joined_messages: DataFrame, trigger_seconds: int = 120, late
 
     Spark drops late rows without a side output, so they are derived from
     the log: records arrive in micro-batches of ``trigger_seconds`` of broker
-    time; the watermark of a batch is the largest click time of all earlier
-    batches minus ``lateness_seconds``; a row at or before its batch's
-    watermark is dropped. The per-batch table has one row per trigger
-    interval, so it is broadcast after a size check.
+    time. Spark filters a batch's input with the watermark of the batch
+    before it, that is the largest click time of all batches up to two
+    before, minus ``lateness_seconds``; a row at or before it is dropped.
+    The per-batch table has one row per trigger interval, so it is
+    broadcast after a size check.
     """
     from adpulse.operators.offsets import _checked_broadcast
     from adpulse.schemas import JOINED_CLICK
@@ -143,7 +144,7 @@ def watermark_drops(joined_messages: DataFrame, trigger_seconds: int = 120, late
     recs = distinct_records(recs.filter(F.col("timestamp").isNotNull()))
     recs = recs.withColumn("batch", F.floor(F.unix_micros("broker_time") / trig))
     per_batch = recs.groupBy("batch").agg(F.max(F.unix_micros("timestamp")).alias("_max"))
-    earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -2)
     marks = per_batch.select("batch", (F.max("_max").over(earlier) - lateness_seconds * 1_000_000).alias("_wm"))
     out = recs.join(_checked_broadcast(marks, max_batches), "batch").filter(
         F.unix_micros("timestamp") <= F.col("_wm"))

@@ -113,3 +113,41 @@ def test_resume_report_appends_only_new_windows(spark, sf001):
     have = {(r["window_start"], r["adId"] if r["adId"] is not None else "<null ad>"): r["count"] for r in got.collect()}
     assert set(have) ^ set(want) == set(), sorted(set(have) ^ set(want), key=str)
     assert have == want
+
+
+def test_watermark_drops_match_a_streaming_run(spark):
+    from adpulse.operators.quality import watermark_drops
+    # One ad; click times 10, 600, 20, 30 s arrive in four two-minute
+    # trigger intervals of broker time (made-up records).
+    clicks = [(10, 0), (600, 130), (20, 250), (30, 370)]
+    rows = []
+    for n, (s, broker) in enumerate(clicks):
+        t = T0_MS + s * 1000
+        rows.append(message(Topics.JOINED_CLICK, {"impId": f"i{n}", "adId": "A", "impTimestamp": t - 1000,
+                                                  "timestamp": t}, offset=n, broker_ms=T0_MS + broker * 1000))
+    dropped = watermark_drops(to_df(spark, rows)).collect()
+    assert [r["offset"] for r in dropped] == [3]
+
+    root = tempfile.mkdtemp(prefix="adpulse-drops-")
+    inbox = FileTransport(f"{root}/in")
+    for r in rows:
+        to_df(spark, [r]).coalesce(1).write.mode("append").parquet(inbox.path(Topics.JOINED_CLICK))
+    src = inbox.read_stream(spark, Topics.JOINED_CLICK, max_files_per_trigger=1)
+    await_all([jobs.start_report(jobs.window_report(src), f"{root}/out", f"{root}/ck", {"availableNow": True})])
+    counted = spark.read.parquet(f"{root}/out").agg(F.sum("count")).first()[0]
+    assert counted == 2  # clicks 10 and 20 count; 600 stays open; 30 was dropped
+
+
+def test_join_fanout_stream_agrees_with_batch(spark, sf001):
+    live = streams.join_fanout_stream(spark, sf001)
+    full = batch.join_fanout(spark, sf001)
+    keys = ["impId", "adId", "timestamp", "count"]
+    assert live.count() > 0
+    assert live.select(*keys).exceptAll(full.select(*keys)).count() == 0
+
+
+def test_approx_dedup_emits_each_impid_once_per_kind(spark, sf001):
+    out = streams.approx_dedup_stream(spark, sf001).filter("impId IS NOT NULL")
+    assert out.groupBy("kind", "impId").count().filter("count > 1").count() == 0
+    decoded = batch.decode_impressions(spark, sf001).filter("impId IS NOT NULL").select("impId").distinct()
+    assert out.filter("kind = 'impression'").select("impId").distinct().count() <= decoded.count()
