@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from adpulse.config import DEFAULT_POLICY, Policy
 from adpulse.functions.timefmt import seconds_to_micros
-from adpulse.operators.dedup import (click_pairs, impression_pairs,
-                                     keep_spaced, valid_impressions)
+from adpulse.operators.dedup import click_pairs, keep_spaced, valid_impressions
 from adpulse.schemas import IMPRESSION_ATTRS, PAIR_COLUMNS
 
 NO_IMPRESSION = "no_impression"

@@ -282,8 +282,3 @@ def impression_repeat_share(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("seen"), F.count(F.when(F.col("_kept"), 1)).alias("kept"))
     return g.withColumn("repeat_share", (F.col("seen") - F.col("kept")) / F.col("seen"))
 
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in (
-    "DataFrame", "SparkSession", "F", "Policy", "DEFAULT_POLICY", "annotations", "utc_day",
-    "attribution", "counts", "decode", "dedup", "encode", "tables", "CLICK", "IMPRESSION",
-    "JOINED_COLUMNS", "PAIR_COLUMNS")]

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.config import DEFAULT_POLICY, REPORT_QUERY, ENRICH_QUERY, Policy, Topics, run_folder
-from adpulse.operators import decode, dedup, encode, offsets, report
+from adpulse.operators import decode, encode, offsets, report
 from adpulse.plans.batch import joined_clicks_per_ad_window
 from adpulse.plans.audits import stored_report
 from adpulse.schemas import CLICK, IMPRESSION, JOINED_CLICK, PAIR_COLUMNS, RecordSchema

@@ -54,10 +54,10 @@ def run_enrichment(spark: SparkSession, cfg: StreamConfig, bounded: bool = True)
 
 
 def run_reporting(spark: SparkSession, cfg: StreamConfig, topic: str = Topics.JOINED_CLICK,
-                  live: bool = True) -> list[StreamingQuery]:
+                  live: bool = True, drop_republished: bool = False) -> list[StreamingQuery]:
     """Joined clicks to the partitioned window table, plus a live view."""
     src = cfg.sink.read_stream(spark, topic)
-    out = [jobs.start_report(jobs.window_report(src, cfg.policy), f"{cfg.root.rstrip('/')}/report",
+    out = [jobs.start_report(jobs.window_report(src, cfg.policy, drop_republished), f"{cfg.root.rstrip('/')}/report",
                              cfg.checkpoint("report"), cfg.report_trigger)]
     if live:
         out.append(jobs.start_live(jobs.window_report(cfg.sink.read_stream(spark, topic), cfg.policy),
@@ -76,7 +76,9 @@ def run_valid_clicks(spark: SparkSession, cfg: StreamConfig) -> list[StreamingQu
                                                      cfg.state_buckets), "iso")
     publish = cfg.sink.publish(valid.select("key", "value"), cfg.valid_topic, cfg.checkpoint("valid"),
                                cfg.enrich_trigger)
-    report = run_reporting(spark, cfg, cfg.valid_topic, live=False)
+    # A valid click occurs once per (impId, click time); drop copies a retried
+    # at-least-once publication may have written.
+    report = run_reporting(spark, cfg, cfg.valid_topic, live=False, drop_republished=True)
     totals = jobs.start_live(jobs.live_totals(decode.decode_joined(cfg.sink.read_stream(spark, cfg.valid_topic))),
                              "valid_clicks_per_ad_live", cfg.checkpoint("valid-live"), cfg.live_sink,
                              cfg.enrich_trigger)

@@ -89,11 +89,19 @@ def approx_dedup(imp_messages: DataFrame, click_messages: DataFrame, policy: Pol
     return i.unionByName(c)
 
 
-def window_report(joined_messages: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def window_report(joined_messages: DataFrame, policy: Policy = DEFAULT_POLICY,
+                  drop_republished: bool = False) -> DataFrame:
     """Joined clicks per ad per report window, under the report watermark.
-    Columns: window_start, window_end, adId, count, time, window_date."""
+    Columns: window_start, window_end, adId, count, time, window_date.
+
+    ``drop_republished`` removes joined clicks an at-least-once writer
+    published twice (same impId, impTimestamp and click time) before
+    counting; the dedup state is evicted by the same watermark.
+    """
     j = decode.decode_joined(joined_messages).filter(F.col("timestamp").isNotNull())
     j = j.withWatermark("timestamp", policy.report_lateness)
+    if drop_republished:
+        j = j.dropDuplicates(["impId", "impTimestamp", "timestamp"])
     out = counts.with_time_label(counts.flatten_window(counts.per_ad_window(j, "timestamp", policy.report_window)))
     return out.withColumn("window_date", utc_day(F.col("window_start")))
 

@@ -26,3 +26,23 @@ def test_enrich_then_report(spark, sf001):
     await_all(run_reporting(spark, cfg))
     report = spark.read.parquet(f"{root}/report")
     assert report.agg(F.sum("count")).first()[0] <= published.count()
+
+
+def test_valid_clicks_deployment(spark, sf001):
+    from adpulse.operators import decode
+    from adpulse.streaming.apps import run_valid_clicks
+    from adpulse.streaming.replay import end_of_input
+    root = tempfile.mkdtemp(prefix="adpulse-app-")
+    src = FileTransport(f"{root}/in")
+    src.append(tables.impression_messages(spark, sf001), Topics.IMPRESSION)
+    src.append(tables.click_messages(spark, sf001), Topics.CLICK)
+    end_of_input(spark, src.path(Topics.IMPRESSION), Topics.IMPRESSION)
+    cfg = StreamConfig(source=src, sink=FileTransport(f"{root}/out"), root=root,
+                       enrich_trigger={"availableNow": True}, report_trigger={"availableNow": True},
+                       live_sink="memory")
+    queries = run_valid_clicks(spark, cfg)
+    await_all(queries[:1])
+    await_all(queries[1:])
+    got = decode.decode_joined(cfg.sink.read(spark, Topics.JOINED_CLICK)).select("impId", "impTimestamp", "timestamp")
+    want = batch.valid_clicks(spark, sf001).select("impId", "impTimestamp", "timestamp")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
