@@ -151,21 +151,19 @@ def resume_report(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POL
 
     inbox.append(marked.filter("processed"), Topics.JOINED_CLICK)
     run()
-    before = [r[0] for r in spark.read.parquet(stream_out).select(F.input_file_name()).distinct().collect()] \
-        if _has_rows(spark, stream_out) else []
+    # Files the stopped run wrote, kept as a table so the restart's output
+    # can be told apart without listing files on the driver.
+    written = f"{root}/written_before_stop"
+    (spark.read.schema(_REPORT_SCHEMA).parquet(stream_out).select(F.input_file_name().alias("_file")).distinct()
+     .write.parquet(written))
     inbox.append(marked.filter(~F.col("processed")), Topics.JOINED_CLICK)
     run()
-    out = spark.read.parquet(stream_out).withColumn("_file", F.input_file_name())
-    if before:
-        out = out.filter(~F.col("_file").isin(before))
+    out = spark.read.schema(_REPORT_SCHEMA).parquet(stream_out).withColumn("_file", F.input_file_name())
+    out = out.join(spark.read.parquet(written), "_file", "left_anti")
     return out.select("window_start", "window_end", "adId", "count", "time")
 
 
-def _has_rows(spark: SparkSession, path: str) -> bool:
-    try:
-        return bool(spark.read.parquet(path).take(1))
-    except Exception:
-        return False
+_REPORT_SCHEMA = "window_start timestamp, window_end timestamp, adId string, count bigint, time string, window_date date"
 
 
 def resume_enrichment(spark: SparkSession, folder: str) -> DataFrame:
