@@ -151,3 +151,33 @@ def test_approx_dedup_emits_each_impid_once_per_kind(spark, sf001):
     assert out.groupBy("kind", "impId").count().filter("count > 1").count() == 0
     decoded = batch.decode_impressions(spark, sf001).filter("impId IS NOT NULL").select("impId").distinct()
     assert out.filter("kind = 'impression'").select("impId").distinct().count() <= decoded.count()
+
+
+def test_valid_clicks_over_many_micro_batches(spark, sf001):
+    """The exact valid-click state over input replayed in event-time slices,
+    one slice per micro-batch, equals the batch answer."""
+    from adpulse.functions.payload import payload_fields
+    root = tempfile.mkdtemp(prefix="adpulse-slices-")
+    msgs = tables.impression_messages(spark, sf001).unionByName(tables.click_messages(spark, sf001))
+    t = F.variant_get(payload_fields(F.col("value"))["timestamp"], "$", "bigint")
+    sliced = msgs.withColumn("_slice", F.floor(t / (6 * 3600 * 1000)))
+    bounds = sliced.agg(F.min("_slice"), F.max("_slice")).first()
+    inbox = FileTransport(f"{root}/in")
+    # Records without a readable time go first; then one file per slice, in time order.
+    sliced.filter(F.col("_slice").isNull()).drop("_slice").coalesce(1).write.parquet(inbox.path("s-first"))
+    for n, s in enumerate(range(int(bounds[0]), int(bounds[1]) + 1)):
+        (sliced.filter(F.col("_slice") == s).drop("_slice").coalesce(1)
+         .write.mode("append").parquet(inbox.path(f"s{n:04d}")))
+    end_of_input(spark, inbox.path("zz-end"), Topics.IMPRESSION)
+    src = (spark.readStream.schema(msgs.schema).option("maxFilesPerTrigger", 1)
+           .option("recursiveFileLookup", "true").parquet(f"{root}/in"))
+    imps = decode.decode_impressions(src.filter(F.col("topic") == Topics.IMPRESSION))
+    clicks = decode.decode_clicks(src.filter(F.col("topic") == Topics.CLICK))
+    name = f"slices{abs(hash(root))}"
+    q = (valid_clicks_stream(imps, clicks, "60 seconds").writeStream.format("memory").queryName(name)
+         .outputMode("append").option("checkpointLocation", f"{root}/ck").trigger(availableNow=True).start())
+    await_all([q])
+    assert len(q.recentProgress) > 3
+    got = spark.table(name).select(*KEYS)
+    want = batch.valid_clicks(spark, sf001).select(*KEYS)
+    assert same(got, want)
