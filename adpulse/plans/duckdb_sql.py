@@ -74,7 +74,7 @@ def _source(name: str, table: str) -> str:
 def _decoded(name: str, src: str, schema: RecordSchema) -> str:
     cols = ",\n    ".join(f"{_value(n, k)} AS \"{n}\"" for n, k in schema.fields)
     return f"""{name} AS (
-  SELECT topic, "partition", "offset", "timestamp" AS broker_time, value, j,
+  SELECT topic, "partition", "offset", "timestamp" AT TIME ZONE 'UTC' AS broker_time, value, j,
     {cols},
     {_status(schema)} AS status
   FROM {src}
@@ -251,7 +251,8 @@ SELECT {_WIN.format(t='"timestamp"')} AS window_start,
 FROM jck WHERE "timestamp" IS NOT NULL GROUP BY ALL"""
 
 _STORED = """stored AS (
-  SELECT "window"."start" AS window_start, max("window"."end") AS window_end, adId, max("count") AS "count"
+  SELECT "window"."start" AT TIME ZONE 'UTC' AS window_start, max("window"."end" AT TIME ZONE 'UTC') AS window_end,
+         adId, max("count") AS "count"
   FROM ad_window_counts GROUP BY "window"."start", adId
 )"""
 DAILY_AD_TOTALS = f"""WITH {_STORED}
@@ -318,8 +319,9 @@ SELECT topic, status, hour, records, records / sum(records) OVER (PARTITION BY t
 FROM per QUALIFY status <> 'ok'"""
 
 _MSGS = """msgs AS (
-  SELECT * FROM impression_messages UNION ALL SELECT * FROM click_messages
-  UNION ALL SELECT * FROM joined_click_messages
+  SELECT * REPLACE ("timestamp" AT TIME ZONE 'UTC' AS "timestamp") FROM (
+    SELECT * FROM impression_messages UNION ALL SELECT * FROM click_messages
+    UNION ALL SELECT * FROM joined_click_messages)
 )"""
 REDELIVERY_RATE = f"""WITH {_MSGS},
 recs AS (SELECT DISTINCT ON (topic, "partition", "offset") topic, value FROM msgs),
@@ -339,7 +341,7 @@ ok AS (SELECT DISTINCT ON ("partition", "offset") * FROM imp WHERE status = 'ok'
 SELECT impId, "timestamp", count(DISTINCT ({_ATTRS})) AS variants, count(*) AS "rows"
 FROM ok GROUP BY ALL HAVING count(DISTINCT ({_ATTRS})) >= 2"""
 CONSUMER_LAG = f"""WITH {_MSGS},
-c AS (SELECT DISTINCT * FROM offset_commits),
+c AS (SELECT DISTINCT * REPLACE (committed_at AT TIME ZONE 'UTC' AS committed_at) FROM offset_commits),
 last AS (SELECT query_name, topic, "partition", max(batch_id) AS last_batch FROM c GROUP BY ALL),
 lc AS (SELECT l.*, c.next_offset AS committed_offset, c.committed_at FROM last l
        JOIN c USING (query_name, topic, "partition") WHERE c.batch_id = l.last_batch),

@@ -11,9 +11,9 @@ import duckdb
 VIEWS = ("impression_messages", "click_messages", "joined_click_messages", "ad_window_counts", "offset_commits")
 
 
-def duck_connection(folder: str) -> duckdb.DuckDBPyConnection:
+def duck_connection(folder: str, zone: str = "UTC") -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"SET TimeZone = '{zone}'")
     for v in VIEWS:
         con.execute(f"CREATE VIEW {v} AS SELECT * FROM read_parquet('{folder}/{v}.parquet')")
     return con
