@@ -8,8 +8,6 @@ to finish, and returns what the job wrote, read back as a DataFrame.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,11 +93,10 @@ def _count_stage(spark: SparkSession, topic_in: FileTransport, root: str, policy
             control.read_stream(spark, Topics.JOINED_CLICK))
 
     rep = jobs.start_report(jobs.window_report(joined(), policy), f"{root}/report", f"{root}/checkpoint/report", ONCE)
-    live_name = f"live_{uuid.uuid4().hex}"
-    live = jobs.start_live(jobs.live_totals(decode.decode_joined(joined())), live_name, f"{root}/checkpoint/live",
-                           trigger=ONCE)
+    live = jobs.start_live(jobs.live_totals(decode.decode_joined(joined())), "valid_clicks_per_ad_live",
+                           f"{root}/checkpoint/live", "table", ONCE, f"{root}/live")
     await_all([rep, live])
-    return f"{root}/report", live_name
+    return f"{root}/report", f"{root}/live"
 
 
 def count_valid_clicks(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -116,7 +113,7 @@ def live_valid_clicks_per_ad(spark: SparkSession, folder: str, policy: Policy =
     root = run_folder(spark, "live_valid_clicks_per_ad")
     topic = _valid_click_stage(spark, folder, root, policy)
     _, live = _count_stage(spark, topic, root, policy)
-    return spark.table(live).groupBy("adId").agg(F.max("count").alias("count"))
+    return jobs.latest_revisions(spark.read.parquet(live), ["adId"]).select("adId", "count")
 
 
 def report_clicks_per_ad(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -126,7 +123,7 @@ def report_clicks_per_ad(spark: SparkSession, folder: str, policy: Policy = DEFA
     rep = jobs.start_report(jobs.window_report(table_stream(spark, folder, tables.JOINED_CLICK_MESSAGES), policy),
                             f"{root}/report", f"{root}/checkpoint/report", ONCE)
     live = jobs.start_live(jobs.window_report(table_stream(spark, folder, tables.JOINED_CLICK_MESSAGES), policy),
-                           f"live_{uuid.uuid4().hex}", f"{root}/checkpoint/live", trigger=ONCE)
+                           "window_counts_live", f"{root}/checkpoint/live", "table", ONCE, f"{root}/live")
     await_all([rep, live])
     return spark.read.parquet(f"{root}/report").select("window_start", "window_end", "adId", "count", "time")
 

@@ -26,8 +26,9 @@ class StreamConfig:
     """Where a deployment reads, writes and keeps its state.
 
     source / sink: transports with ``read_stream`` and ``publish``.
-    root: shared folder for checkpoints (``<root>/checkpoint/<job>``) and the
-        report table (``<root>/report``).
+    root: shared folder for checkpoints (``<root>/checkpoint/<job>``), the
+        report table (``<root>/report``) and live changelogs (``<root>/live``).
+    live_sink: ``table`` (changelog under the root), ``console`` or ``memory``.
     """
 
     source: object
@@ -36,13 +37,17 @@ class StreamConfig:
     policy: Policy = DEFAULT_POLICY
     enrich_trigger: dict = field(default_factory=lambda: {"processingTime": "5 seconds"})
     report_trigger: dict = field(default_factory=lambda: {"processingTime": "2 minutes"})
-    live_sink: str = "console"
+    live_sink: str = "table"
     valid_topic: str = Topics.JOINED_CLICK
     state_buckets: int = DEFAULT_BUCKETS
 
     def checkpoint(self, job: str) -> str:
         return f"{self.root.rstrip('/')}/checkpoint/{job}"
 
+    def live_path(self, view: str) -> str:
+        """Changelog table of a live view (``live_sink="table"``)."""
+        return f"{self.root.rstrip('/')}/live/{view}"
+
 
 def run_enrichment(spark: SparkSession, cfg: StreamConfig, bounded: bool = True) -> StreamingQuery:
     """Impressions and clicks to the joined-click topic. ``bounded`` (the
@@ -62,7 +67,7 @@ def run_reporting(spark: SparkSession, cfg: StreamConfig, topic: str = Topics.JO
     if live:
         out.append(jobs.start_live(jobs.window_report(cfg.sink.read_stream(spark, topic), cfg.policy),
                                    "window_counts_live", cfg.checkpoint("report-live"), cfg.live_sink,
-                                   cfg.enrich_trigger))
+                                   cfg.enrich_trigger, cfg.live_path("window_counts")))
     return out
 
 
@@ -81,5 +86,5 @@ def run_valid_clicks(spark: SparkSession, cfg: StreamConfig) -> list[StreamingQu
     report = run_reporting(spark, cfg, cfg.valid_topic, live=False, drop_republished=True)
     totals = jobs.start_live(jobs.live_totals(decode.decode_joined(cfg.sink.read_stream(spark, cfg.valid_topic))),
                              "valid_clicks_per_ad_live", cfg.checkpoint("valid-live"), cfg.live_sink,
-                             cfg.enrich_trigger)
+                             cfg.enrich_trigger, cfg.live_path("valid_clicks_per_ad"))
     return [publish, *report, totals]

@@ -118,16 +118,42 @@ def start_report(report: DataFrame, path: str, checkpoint: str, trigger: dict |
     return w.start(path)
 
 
-def start_live(df: DataFrame, name: str, checkpoint: str, sink: str = "memory", trigger: dict | None = None):
-    """Update-mode view of changing counts (``memory`` or ``console``)."""
-    w = df.writeStream.outputMode("update").format(sink).option("checkpointLocation", checkpoint)
-    if sink == "memory":
-        w = w.queryName(name)
+def start_live(df: DataFrame, name: str, checkpoint: str, sink: str = "console", trigger: dict | None = None,
+               path: str | None = None):
+    """Update-mode view of changing counts.
+
+    ``sink`` is ``console``, ``memory`` (tests only: the driver keeps every
+    revision) or ``table``: each micro-batch's changed rows are written to
+    ``path`` under their batch id, a changelog whose latest revision per key
+    ``latest_revisions`` reads back. A retried batch overwrites its own
+    folder, so the changelog holds each batch once.
+    """
+    w = df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    if sink == "table":
+        if path is None:
+            raise ValueError("the table sink needs a path")
+
+        def write_batch(batch: DataFrame, batch_id: int) -> None:
+            batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
+                f"{path}/batch={batch_id}")
+
+        w = w.foreachBatch(write_batch)
+    else:
+        w = w.format(sink)
+        if sink == "memory":
+            w = w.queryName(name)
     if trigger:
         w = w.trigger(**trigger)
     return w.start()
 
 
+def latest_revisions(changelog: DataFrame, keys: list[str]) -> DataFrame:
+    """The newest revision of each key in a live changelog table."""
+    others = [c for c in changelog.columns if c not in (*keys, "batch_id", "batch")]
+    g = changelog.groupBy(*keys).agg(F.max_by(F.struct(*others), "batch_id").alias("_r"))
+    return g.select(*keys, *[F.col("_r")[c].alias(c) for c in others])
+
+
 def live_totals(valid_joined: DataFrame) -> DataFrame:
     """Running count of joined clicks per ad; rows without impId (control
     records) are not clicks."""

@@ -19,7 +19,7 @@ def test_enrich_then_report(spark, sf001):
     src.append(tables.click_messages(spark, sf001), Topics.CLICK)
     cfg = StreamConfig(source=src, sink=FileTransport(f"{root}/out"), root=root,
                        enrich_trigger={"availableNow": True}, report_trigger={"availableNow": True},
-                       live_sink="memory")
+                       live_sink="table")
     await_all([run_enrichment(spark, cfg, bounded=True)])
     published = cfg.sink.read(spark, Topics.JOINED_CLICK)
     assert published.count() == batch.attribute_clicks_interval(spark, sf001).count()
@@ -39,7 +39,7 @@ def test_valid_clicks_deployment(spark, sf001):
     end_of_input(spark, src.path(Topics.IMPRESSION), Topics.IMPRESSION)
     cfg = StreamConfig(source=src, sink=FileTransport(f"{root}/out"), root=root,
                        enrich_trigger={"availableNow": True}, report_trigger={"availableNow": True},
-                       live_sink="memory")
+                       live_sink="table")
     queries = run_valid_clicks(spark, cfg)
     await_all(queries[:1])
     await_all(queries[1:])
