@@ -41,3 +41,11 @@ def await_all(queries, timeout_s: float = 1800) -> None:
             raise TimeoutError(f"streaming query {q.name or q.id} did not finish in {timeout_s}s")
         if q.exception() is not None:
             raise q.exception()
+
+
+def rows_dropped_by_watermark(query) -> int:
+    """Late rows the query's stateful operators dropped, over its recent
+    progress reports (Spark keeps no side output of them; see
+    ``adpulse.operators.quality.watermark_drops`` for which rows they are)."""
+    return sum(int(op.get("numRowsDroppedByWatermark", 0) or 0)
+               for p in query.recentProgress for op in p.get("stateOperators", []))

@@ -133,9 +133,12 @@ def test_watermark_drops_match_a_streaming_run(spark):
     for r in rows:
         to_df(spark, [r]).coalesce(1).write.mode("append").parquet(inbox.path(Topics.JOINED_CLICK))
     src = inbox.read_stream(spark, Topics.JOINED_CLICK, max_files_per_trigger=1)
-    await_all([jobs.start_report(jobs.window_report(src), f"{root}/out", f"{root}/ck", {"availableNow": True})])
+    q = jobs.start_report(jobs.window_report(src), f"{root}/out", f"{root}/ck", {"availableNow": True})
+    await_all([q])
     counted = spark.read.parquet(f"{root}/out").agg(F.sum("count")).first()[0]
     assert counted == 2  # clicks 10 and 20 count; 600 stays open; 30 was dropped
+    from adpulse.streaming.replay import rows_dropped_by_watermark
+    assert rows_dropped_by_watermark(q) == 1
 
 
 def test_join_fanout_stream_agrees_with_batch(spark, sf001):
