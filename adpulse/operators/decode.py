@@ -29,8 +29,7 @@ def _decode(messages: DataFrame, schema: RecordSchema, keep: list[str]) -> DataF
 
 def decode_impressions(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """impId, requestId, adId, userId, deviceId, inventoryId, timestamp."""
-    out = _decode(messages, IMPRESSION, keep or [])
-    return out
+    return _decode(messages, IMPRESSION, keep or [])
 
 
 def decode_clicks(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -136,7 +136,7 @@ def watermark_drops(joined_messages: DataFrame, trigger_seconds: int = 120, late
     The per-batch table has one row per trigger interval, so it is
     broadcast after a size check.
     """
-    from adpulse.operators.offsets import _checked_broadcast
+    from adpulse.operators.offsets import broadcast_if_small
     from adpulse.schemas import JOINED_CLICK
     trig = trigger_seconds * 1_000_000
     recs = validate(joined_messages.withColumnRenamed("timestamp", "broker_time"), JOINED_CLICK,
@@ -146,7 +146,7 @@ def watermark_drops(joined_messages: DataFrame, trigger_seconds: int = 120, late
     per_batch = recs.groupBy("batch").agg(F.max(F.unix_micros("timestamp")).alias("_max"))
     earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -2)
     marks = per_batch.select("batch", (F.max("_max").over(earlier) - lateness_seconds * 1_000_000).alias("_wm"))
-    out = recs.join(_checked_broadcast(marks, max_batches), "batch").filter(
+    out = recs.join(broadcast_if_small(marks, max_batches), "batch").filter(
         F.unix_micros("timestamp") <= F.col("_wm"))
     return out.select("partition", "offset", "broker_time", "adId", "timestamp",
                       F.timestamp_micros("_wm").alias("watermark"),

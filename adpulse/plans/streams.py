@@ -11,17 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.config import DEFAULT_POLICY, REPORT_QUERY, ENRICH_QUERY, Policy, Topics, run_folder
+from adpulse.config import DEFAULT_POLICY, ENRICH_QUERY, REPORT_QUERY, Policy, Topics, run_folder
+from adpulse.functions.timefmt import utc_day
 from adpulse.operators import decode, encode, offsets, report
-from adpulse.plans.batch import joined_clicks_per_ad_window
 from adpulse.plans.audits import stored_report
+from adpulse.plans.batch import joined_clicks_per_ad_window
 from adpulse.schemas import CLICK, IMPRESSION, JOINED_CLICK, PAIR_COLUMNS, RecordSchema
 from adpulse.sources import tables
 from adpulse.sources.transport import FileTransport, table_stream
 from adpulse.streaming import jobs
 from adpulse.streaming.policy_state import valid_clicks_stream
 from adpulse.streaming.replay import await_all, end_of_input
-from adpulse.functions.timefmt import utc_day
 
 ONCE = {"availableNow": True}
 
