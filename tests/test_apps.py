@@ -46,3 +46,23 @@ def test_valid_clicks_deployment(spark, sf001):
     got = decode.decode_joined(cfg.sink.read(spark, Topics.JOINED_CLICK)).select("impId", "impTimestamp", "timestamp")
     want = batch.valid_clicks(spark, sf001).select("impId", "impTimestamp", "timestamp")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_landing_quarantines_every_invalid_record(spark, sf001):
+    from adpulse.operators import decode
+    from adpulse.schemas import CLICK
+    from adpulse.sources.transport import table_stream
+    from adpulse.streaming import jobs
+    root = tempfile.mkdtemp(prefix="adpulse-land-")
+    q = jobs.start_landing(table_stream(spark, sf001, tables.CLICK_MESSAGES), CLICK, f"{root}/table",
+                           f"{root}/quarantine", f"{root}/ck", trigger={"availableNow": True})
+    await_all([q])
+    status = decode.topic_status(tables.click_messages(spark, sf001)).select("partition", "offset", "status")
+    bad = status.filter("status <> 'ok'").distinct()
+    quarantined = spark.read.parquet(f"{root}/quarantine")
+    assert quarantined.select("partition", "offset", "status").exceptAll(bad).count() == 0
+    assert bad.exceptAll(quarantined.select("partition", "offset", "status")).count() == 0
+    raw = tables.click_messages(spark, sf001).select("partition", "offset", "value").distinct()
+    assert quarantined.select("partition", "offset", "value").exceptAll(raw).count() == 0
+    landed = spark.read.parquet(f"{root}/table").select("partition", "offset")
+    assert landed.count() + quarantined.count() == status.select("partition", "offset").distinct().count()
