@@ -22,11 +22,11 @@ FIELDS_COL = "_fields"
 def payload_fields(value: Column) -> Column:
     """Top-level fields of a UTF-8 JSON object as map<string, variant>.
 
-    Null for a null value, empty or invalid JSON, duplicate keys, and JSON
-    that is not an object.
+    Null for a null value, bytes that are not UTF-8, empty or invalid JSON,
+    duplicate keys, and JSON that is not an object.
     """
     text = value.cast("string")
-    return F.try_variant_get(F.try_parse_json(text), "$", "map<string,variant>")
+    return F.when(F.is_valid_utf8(text), F.try_variant_get(F.try_parse_json(text), "$", "map<string,variant>"))
 
 
 def _json_type(fields: Column, name: str) -> Column:
@@ -74,7 +74,7 @@ def validation_status(value: Column, fields: Column, schema: RecordSchema) -> Co
     badly_typed = ~_all([_well_typed(fields, n, k) for n, k in schema.fields])
     missing = _any([fields[n].isNull() | (_json_type(fields, n) == "VOID") for n in schema.required])
     return (F.when(value.isNull(), F.lit(NULL_PAYLOAD))
-            .when(fields.isNull() | ~F.is_valid_utf8(value.cast("string")) | extra | badly_typed, F.lit(MALFORMED))
+            .when(fields.isNull() | extra | badly_typed, F.lit(MALFORMED))
             .when(missing, F.lit(MISSING_REQUIRED))
             .otherwise(F.lit(OK)))
 

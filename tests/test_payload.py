@@ -62,3 +62,12 @@ def test_joined_formats_decode_alike(spark):
     assert rows[0]["timestamp"].year == 2024
     st = decode.validate(df, JOINED_CLICK).collect()
     assert [r["status"] for r in st] == ["ok", "ok"]
+
+
+def test_bytes_that_are_not_utf8(spark):
+    # A made-up payload with a stray 0xff byte inside a string.
+    raw = b'{"impId":"a\xff","clickUrl":"u","timestamp":1}'
+    df = to_df(spark, [message(Topics.CLICK, raw)])
+    assert decode.validate(df, CLICK).collect()[0]["status"] == "malformed"
+    r = decode.decode_clicks(df).collect()[0]
+    assert r["impId"] is None and r["timestamp"] is None
