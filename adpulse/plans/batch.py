@@ -63,7 +63,7 @@ def encode_click_events(spark: SparkSession, folder: str) -> DataFrame:
     return encode.encode_events(clicks, CLICK)
 
 
-# -- the reference enrichment, in batch ----------------------------------------
+# -- exact dedup and the unbounded join, in batch ------------------------------
 
 def dedup_impressions_exact(spark: SparkSession, folder: str) -> DataFrame:
     """One impression per distinct (impId, timestamp)."""

@@ -1,9 +1,9 @@
 """The streaming jobs.
 
 * enrichment (``enriched_clicks``): decode impressions and clicks, exact
-  dedup under a watermark on each input, join on impId (unbounded as the
-  original job does, or bounded by the impression validity window so join
-  state is evicted), encode and publish keyed by adId;
+  dedup under a watermark on each input, join on impId (unbounded, or
+  bounded by the impression validity window so join state is evicted),
+  encode and publish keyed by adId;
 * reporting (``window_report``): decode joined clicks, count per ad per
   two-minute window of click time under a watermark, append closed windows
   to Parquet partitioned by the window's UTC date, with a live update-mode
