@@ -52,20 +52,22 @@ def validate(messages: DataFrame, schema: RecordSchema, keep: list[str] | None =
                                      validation_status(F.col("_value"), F.col(FIELDS_COL), schema).alias("status")])
 
 
-def topic_status(messages: DataFrame, fail_on_malformed: bool = False) -> DataFrame:
+def topic_status(messages: DataFrame, fail_on_malformed: bool = False,
+                 keep_extra: list[str] | None = None) -> DataFrame:
     """Status of each record of a mixed log, the schema chosen by its topic.
 
-    Adds ``status`` to (topic, partition, offset, timestamp). With
-    ``fail_on_malformed`` the job raises on the first malformed record.
+    Adds ``status`` to (topic, partition, offset, timestamp) and any
+    ``keep_extra`` columns. With ``fail_on_malformed`` the job raises on the
+    first malformed record.
     """
-    parsed = with_payload_fields(messages.select("topic", "partition", "offset", "timestamp",
-                                                 F.col("value").alias("_value")), "_value")
+    envelope = ["topic", "partition", "offset", "timestamp", *(keep_extra or [])]
+    parsed = with_payload_fields(messages.select(*envelope, F.col("value").alias("_value")), "_value")
     status: Column = F.lit(UNKNOWN_TOPIC)
     for topic in reversed(Topics.ALL):
         schema = BY_TOPIC[topic]
         status = F.when(F.col("topic") == topic,
                         validation_status(F.col("_value"), F.col(FIELDS_COL), schema)).otherwise(status)
-    out = parse_once(parsed, ["topic", "partition", "offset", "timestamp"], [status.alias("status")])
+    out = parse_once(parsed, envelope, [status.alias("status")])
     if fail_on_malformed:
         out = out.withColumn(
             "status",

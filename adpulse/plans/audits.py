@@ -18,6 +18,15 @@ def decode_topic_status(spark: SparkSession, folder: str, fail_on_malformed: boo
     return decode.distinct_records(st.select("topic", "partition", "offset", "status"))
 
 
+def quarantined_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of the three logs that fail validation, one per record, with
+    the raw value and the reason, for inspection and replay after a fix."""
+    msgs = tables.all_messages(spark, folder)
+    st = decode.topic_status(msgs.withColumn("raw", F.col("value")), keep_extra=["raw"])
+    return decode.distinct_records(st.filter(F.col("status") != "ok").select(
+        "topic", "partition", "offset", F.col("raw").alias("value"), "status"))
+
+
 def field_null_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic and schema field: valid records lacking a value."""
     return quality.field_null_rates(tables.all_messages(spark, folder))

@@ -386,7 +386,18 @@ SELECT DISTINCT "partition", "offset", impId, clickUrl, "timestamp" FROM clk WHE
 INGEST_JOINED_CLICKS = f"""WITH {JCK}
 SELECT DISTINCT "partition", "offset", impId, {_ATTRS}, clickUrl, impTimestamp, "timestamp" FROM jck WHERE status = 'ok'"""
 
+QUARANTINED_RECORDS = f"""WITH {IMP}, {CLK}, {JCK}
+SELECT DISTINCT topic, "partition", "offset", value, status FROM (
+  SELECT topic, "partition", "offset", value,
+         CASE WHEN topic = 'impression-event' THEN status ELSE 'unknown_topic' END AS status FROM imp
+  UNION ALL SELECT topic, "partition", "offset", value,
+         CASE WHEN topic = 'click-event' THEN status ELSE 'unknown_topic' END FROM clk
+  UNION ALL SELECT topic, "partition", "offset", value,
+         CASE WHEN topic = 'joined-click-event' THEN status ELSE 'unknown_topic' END FROM jck)
+WHERE status <> 'ok'"""
+
 BY_JOB = {
+    "quarantined_records": QUARANTINED_RECORDS,
     "ingest_impressions": INGEST_IMPRESSIONS,
     "ingest_clicks": INGEST_CLICKS,
     "ingest_joined_clicks": INGEST_JOINED_CLICKS,
