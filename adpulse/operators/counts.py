@@ -47,13 +47,22 @@ def by_day(df: DataFrame, time_col: str) -> DataFrame:
     return df.withColumn("day", utc_day(F.col(time_col)))
 
 
-def top_n_per_day(counts: DataFrame, n: int = 10, value: str = "clicks", key: str = "adId") -> DataFrame:
+def top_n_per_day(counts: DataFrame, n: int = 10, value: str = "clicks", key: str = "adId",
+                  buckets: int = 64) -> DataFrame:
     """Ranks keys per day by ``value`` descending, ties to the smaller key
-    (UTF-8 bytes); keeps ranks 1..n. ``counts`` holds one row per (day, key),
-    so a day's partition is bounded by its number of distinct keys."""
-    w = Window.partitionBy("day").orderBy(F.col(value).desc(), F.col(key).asc())
-    ranked = counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
-    return ranked.select("day", F.col("rank").cast("int").alias("rank"), key, value)
+    (UTF-8 bytes); keeps ranks 1..n. ``counts`` holds one row per (day, key).
+
+    Two stages, so no task ranks all of a day's keys: the top n within each
+    (day, hash bucket of key), then the final ranking over those few
+    candidates. Exact, because a day's top n are each in their bucket's top n.
+    """
+    order = [F.col(value).desc(), F.col(key).asc()]
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets))
+    first = (counts.withColumn("_b", bucket)
+             .withColumn("_r", F.row_number().over(Window.partitionBy("day", "_b").orderBy(*order)))
+             .filter(F.col("_r") <= n).drop("_b", "_r"))
+    ranked = first.withColumn("rank", F.row_number().over(Window.partitionBy("day").orderBy(*order)))
+    return ranked.filter(F.col("rank") <= n).select("day", F.col("rank").cast("int").alias("rank"), key, value)
 
 
 def ratio(num: str, den: str):
