@@ -29,50 +29,55 @@ def payload_fields(value: Column) -> Column:
     return F.when(F.is_valid_utf8(text), F.try_variant_get(F.try_parse_json(text), "$", "map<string,variant>"))
 
 
-def _json_type(fields: Column, name: str) -> Column:
-    return F.schema_of_variant(fields[name])
+TYPE_PREFIX = "_jt_"
 
 
-def _string_value(fields: Column, name: str) -> Column:
-    return F.when(_json_type(fields, name) == "STRING",
+def _json_type(fields: Column, name: str, typed: bool = False) -> Column:
+    """JSON type of a field: from its column added by ``with_field_types``
+    when ``typed``, else computed here."""
+    return F.col(TYPE_PREFIX + name) if typed else F.schema_of_variant(fields[name])
+
+
+def _string_value(fields: Column, name: str, typed: bool = False) -> Column:
+    return F.when(_json_type(fields, name, typed) == "STRING",
                   F.variant_get(fields[name], "$", "string"))
 
 
-def _millis_value(fields: Column, name: str) -> Column:
-    return F.when(_json_type(fields, name) == "BIGINT",
+def _millis_value(fields: Column, name: str, typed: bool = False) -> Column:
+    return F.when(_json_type(fields, name, typed) == "BIGINT",
                   F.variant_get(fields[name], "$", "bigint"))
 
 
-def field_value(fields: Column, name: str, kind: str) -> Column:
+def field_value(fields: Column, name: str, kind: str, typed: bool = False) -> Column:
     """Typed value of one field; null when absent, JSON null or wrongly typed."""
     if kind == "string":
-        return _string_value(fields, name)
+        return _string_value(fields, name, typed)
     if kind == "millis":
-        return millis_to_ts(_millis_value(fields, name))
+        return millis_to_ts(_millis_value(fields, name, typed))
     if kind == "instant":
-        return F.coalesce(millis_to_ts(_millis_value(fields, name)),
-                          iso_to_ts(_string_value(fields, name)))
+        return F.coalesce(millis_to_ts(_millis_value(fields, name, typed)),
+                          iso_to_ts(_string_value(fields, name, typed)))
     raise ValueError(f"unknown field kind {kind!r}")
 
 
-def _well_typed(fields: Column, name: str, kind: str) -> Column:
+def _well_typed(fields: Column, name: str, kind: str, typed: bool = False) -> Column:
     """True when the field is absent, JSON null or of the schema's type."""
-    jtype = _json_type(fields, name)
+    jtype = _json_type(fields, name, typed)
     if kind == "string":
         ok = jtype == "STRING"
     elif kind == "millis":
         ok = jtype == "BIGINT"
     else:
-        ok = (jtype == "BIGINT") | ((jtype == "STRING") & iso_to_ts(_string_value(fields, name)).isNotNull())
+        ok = (jtype == "BIGINT") | ((jtype == "STRING") & iso_to_ts(_string_value(fields, name, typed)).isNotNull())
     return fields[name].isNull() | (jtype == "VOID") | ok
 
 
-def validation_status(value: Column, fields: Column, schema: RecordSchema) -> Column:
+def validation_status(value: Column, fields: Column, schema: RecordSchema, typed: bool = False) -> Column:
     """null_payload, malformed, missing_required or ok, in that precedence."""
     known = F.array(*[F.lit(n) for n in schema.names])
     extra = F.size(F.array_except(F.map_keys(fields), known)) > 0
-    badly_typed = ~_all([_well_typed(fields, n, k) for n, k in schema.fields])
-    missing = _any([fields[n].isNull() | (_json_type(fields, n) == "VOID") for n in schema.required])
+    badly_typed = ~_all([_well_typed(fields, n, k, typed) for n, k in schema.fields])
+    missing = _any([fields[n].isNull() | (_json_type(fields, n, typed) == "VOID") for n in schema.required])
     return (F.when(value.isNull(), F.lit(NULL_PAYLOAD))
             .when(fields.isNull() | extra | badly_typed, F.lit(MALFORMED))
             .when(missing, F.lit(MISSING_REQUIRED))
@@ -99,9 +104,16 @@ def with_payload_fields(messages: DataFrame, value_col: str = "value") -> DataFr
     return messages.withColumn(FIELDS_COL, payload_fields(F.col(value_col)))
 
 
-def typed_fields(schema: RecordSchema) -> list[Column]:
+def with_field_types(parsed: DataFrame, schema: RecordSchema) -> DataFrame:
+    """Adds the JSON type of each schema field as its own column, so that
+    the typed values and the validation status share one type test."""
+    fields = F.col(FIELDS_COL)
+    return parsed.select("*", *[F.schema_of_variant(fields[n]).alias(TYPE_PREFIX + n) for n in schema.names])
+
+
+def typed_fields(schema: RecordSchema, typed: bool = False) -> list[Column]:
     fields = F.col(FIELDS_COL)
-    return [field_value(fields, n, k).alias(n) for n, k in schema.fields]
+    return [field_value(fields, n, k, typed).alias(n) for n, k in schema.fields]
 
 
 def parse_once(parsed: DataFrame, keep: list[str], columns: list[Column]) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from adpulse.config import Topics
 from adpulse.functions.payload import (FIELDS_COL, parse_once, typed_fields,
-                                       validation_status, with_payload_fields)
+                                       validation_status, with_field_types,
+                                       with_payload_fields)
 from adpulse.schemas import (BY_TOPIC, CLICK, IMPRESSION, JOINED_CLICK,
                              JOINED_COLUMNS, UNKNOWN_TOPIC, RecordSchema)
 
@@ -48,8 +49,10 @@ def validate(messages: DataFrame, schema: RecordSchema, keep: list[str] | None =
     keep = keep if keep is not None else ["partition", "offset"]
     kept = [F.col(c) for c in keep]
     parsed = with_payload_fields(messages.select(*kept, F.col("value").alias("_value")), "_value")
-    return parse_once(parsed, keep, [*typed_fields(schema),
-                                     validation_status(F.col("_value"), F.col(FIELDS_COL), schema).alias("status")])
+    parsed = with_field_types(parsed, schema)
+    return parse_once(parsed, keep, [*typed_fields(schema, typed=True),
+                                     validation_status(F.col("_value"), F.col(FIELDS_COL), schema,
+                                                       typed=True).alias("status")])
 
 
 def topic_status(messages: DataFrame, fail_on_malformed: bool = False,
