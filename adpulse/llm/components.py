@@ -1,0 +1,35 @@
+"""Connected components of a graph held in a DataFrame."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from adpulse.llm.scratch import stored
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """node and component (the smallest node reachable) of every node that
+    ``links`` (a, b) name.
+
+    Alternates large-star and small-star steps, which replace links by links to
+    smaller nodes until each component is one star. Every step aggregates
+    before it joins, and no component is gathered in one place.
+    """
+    edges = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                   .where("a > b").distinct(), "components")
+    before = None
+    while True:
+        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        large = stored(large.where("a > b").distinct(), "components")
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(least, "a").select("b", "m").where("b > m").union(least.select("a", "m"))
+        edges = stored(small.toDF("a", "b").distinct(), "components")
+        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
+        if state == before:
+            break
+        before = state
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+        edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
