@@ -84,14 +84,18 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str,
             first = last
 
 
-def word_bounds(data: np.ndarray, bounds: np.ndarray, space: np.ndarray) -> tuple[np.ndarray, ...]:
+def word_bounds(data: np.ndarray, bounds: np.ndarray, space: np.ndarray,
+                cuts: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
     """Start and end of each word (a run without white space) and, for each
-    text, the index of its first word; one more entry ends the last text."""
+    text, the index of its first word; one more entry ends the last text. A
+    word also ends before each place in ``cuts``."""
     gap = space[data]
     begins, finishes = ~gap, ~gap
     begins[1:] &= gap[:-1]
     finishes[:-1] &= gap[1:]
     inner = bounds[(bounds > 0) & (bounds < len(data))]
+    if cuts is not None:
+        inner = np.concatenate([inner, cuts])
     begins[inner] |= ~gap[inner]
     finishes[inner - 1] |= ~gap[inner - 1]
     starts = np.flatnonzero(begins)

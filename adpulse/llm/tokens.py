@@ -13,6 +13,7 @@ import numpy as np
 from adpulse.llm.rolling import Spans, byte_values, ragged, space_table, word_bounds
 
 MAX_WORDS = 4_000_000
+ENCODED_AT_ONCE = 2048
 
 
 def tokenizer_json(path: str) -> str:
@@ -36,11 +37,22 @@ def spaced_word_bounds(data: np.ndarray, bounds: np.ndarray, space: np.ndarray)
     return starts, np.append(starts[1:], len(data)), np.searchsorted(starts, bounds)
 
 
+def bare_word_bounds(data: np.ndarray, bounds: np.ndarray, space: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Like ``word_bounds``, but a stop or comma after an ASCII letter or digit
+    starts a word, as it does for tokenizers that drop white space. The same
+    word in a sentence and at its end is then one word."""
+    stops = np.flatnonzero((data == 46) | (data == 44))
+    stops = stops[stops > 0]
+    before = data[stops - 1]
+    letter = ((before | 32) >= 97) & ((before | 32) <= 122) | (before >= 48) & (before <= 57)
+    return word_bounds(data, bounds, space, stops[letter])
+
+
 class WordEncoder:
     """Token ids by word for one tokenizer, given as the JSON text of its file.
 
     ``spaced`` keeps the white space before a word as part of it; without it
-    white space carries no tokens. Words are known by a 64-bit hash. The table
+    white space and case carry no tokens. Words are known by a 64-bit hash. The table
     is emptied when it holds ``MAX_WORDS`` words, so memory stays bounded.
     """
 
@@ -50,8 +62,11 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.bounds_of = spaced_word_bounds if spaced else word_bounds
+        self.bounds_of = spaced_word_bounds if spaced else bare_word_bounds
         self.space, self.values, self.spans = space_table(), byte_values(), Spans()
+        self.caseless = self.values.copy()
+        if not spaced:
+            self.caseless[65:91] = self.caseless[97:123]
         self.clear()
 
     @classmethod
@@ -67,7 +82,8 @@ class WordEncoder:
         self.ids, self.used, self.words = np.empty(1 << 16, np.uint32), 0, 0
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        found = [e.ids for i in range(0, len(words), ENCODED_AT_ONCE)
+                 for e in self.tokenizer.encode_batch_fast(words[i:i + ENCODED_AT_ONCE], add_special_tokens=False)]
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum()))
         while self.used + len(flat) > len(self.ids):
@@ -96,7 +112,8 @@ class WordEncoder:
         starts, ends, words_of = self.bounds_of(data, bounds, self.space)
         if not len(starts):
             return np.empty(0, np.uint32), np.zeros(len(bounds), np.int64)
-        hashes = self.spans.of(self.spans.prefix(self.values[data]), starts, ends)
+        values = self.values if (data == 124).any() else self.caseless  # special tokens, with their bars, keep their case
+        hashes = self.spans.of(self.spans.prefix(values[data]), starts, ends)
         distinct, at, word = np.unique(hashes, return_index=True, return_inverse=True)
         if self.words + len(distinct) > MAX_WORDS:
             self.clear()

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.llm.rolling import Spans, byte_values, ragged, space_table, text_slices, word_bounds
+from adpulse.llm.rolling import SLICE_BYTES, Spans, byte_values, ragged, space_table, text_slices, word_bounds
 from adpulse.llm.scratch import stored
 
 # Letters that a digit or sign is written for.
@@ -157,7 +157,7 @@ def gram_label_counts(labelled: DataFrame, model: np.ndarray) -> DataFrame:
     the bucket."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         maker, counts = WordGrams(model), np.zeros((2, BUCKETS), np.int64)
-        for rows, data, bounds in text_slices(batches, "text"):
+        for rows, data, bounds in text_slices(batches, "text", SLICE_BYTES // 2):
             names, _, text, word = maker.words(data, bounds)
             buckets, at = maker.grams(names)
             pairs = np.unique(text * len(names) + word) if len(names) else np.empty(0, np.int64)
