@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from adpulse.llm.rolling import text_slices
 from adpulse.llm.tokens import WordEncoder
 
-BLOCK_TOKENS = 1 << 20
+BLOCK_TOKENS = 1 << 18
 SENTENCE_CUT = 4.0
 INNER_CUT = 48.0
 

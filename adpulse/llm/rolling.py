@@ -13,7 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BASE = 0x9E3779B97F4A7C1D  # odd, so that it has an inverse modulo 2**64
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
+SLICE_ROWS = 512
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -69,9 +70,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str,
     """Cuts batches into slices of about ``size`` bytes of text (one row at
     least): the rows, their UTF-8 bytes end to end, and each text's bounds. A
     null text counts as empty."""
-    for batch in batches:
-        if not batch.num_rows:
-            continue
+    for batch in (b.slice(i, SLICE_ROWS) for b in batches for i in range(0, b.num_rows, SLICE_ROWS)):
         texts = pc.fill_null(batch.column(column).cast(pa.large_binary()), b"")
         bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
         data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)

@@ -7,12 +7,13 @@ given to the tokenizer once and its ids are joined back by position.
 from __future__ import annotations
 
 import json
+import os
 
 import numpy as np
 
 from adpulse.llm.rolling import Spans, byte_values, ragged, space_table, word_bounds
 
-MAX_WORDS = 4_000_000
+MAX_WORDS = 1_500_000
 ENCODED_AT_ONCE = 2048
 
 
@@ -57,6 +58,7 @@ class WordEncoder:
     """
 
     def __init__(self, model: str, spaced: bool):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(model)
