@@ -23,10 +23,14 @@ def payload_fields(value: Column) -> Column:
     """Top-level fields of a UTF-8 JSON object as map<string, variant>.
 
     Null for a null value, bytes that are not UTF-8, empty or invalid JSON,
-    duplicate keys, and JSON that is not an object.
+    duplicate keys, JSON that is not an object, and anything after the object.
+    Spark's parser ignores what follows a complete value, so the payload is
+    parsed as the first element of an array whose second marks the end.
     """
     text = value.cast("string")
-    return F.when(F.is_valid_utf8(text), F.try_variant_get(F.try_parse_json(text), "$", "map<string,variant>"))
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"~end"]')))
+    return F.when(F.is_valid_utf8(text) & (F.try_variant_get(parsed, "$[1]", "string") == "~end"),
+                  F.try_variant_get(parsed, "$[0]", "map<string,variant>"))
 
 
 TYPE_PREFIX = "_jt_"

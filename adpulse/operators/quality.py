@@ -125,18 +125,17 @@ def joined_formats(joined_messages: DataFrame) -> DataFrame:
 
 
 def watermark_drops(joined_messages: DataFrame, trigger_seconds: int = 120, lateness_seconds: int = 120,
-                    max_batches: int = 5_000_000) -> DataFrame:
+                    window_seconds: int = 120) -> DataFrame:
     """Rows a streaming per-ad report would drop as too late.
 
     Spark drops late rows without a side output, so they are derived from
     the log: records arrive in micro-batches of ``trigger_seconds`` of broker
     time. Spark filters a batch's input with the watermark of the batch
     before it, that is the largest click time of all batches up to two
-    before, minus ``lateness_seconds``; a row at or before it is dropped.
-    The per-batch table has one row per trigger interval, so it is
-    broadcast after a size check.
+    before, minus ``lateness_seconds``; a row is dropped if its report window
+    (``window_seconds`` wide) had ended by then. A late row whose window is
+    still open is counted.
     """
-    from adpulse.operators.offsets import broadcast_if_small
     from adpulse.schemas import JOINED_CLICK
     trig = trigger_seconds * 1_000_000
     recs = validate(joined_messages.withColumnRenamed("timestamp", "broker_time"), JOINED_CLICK,
@@ -146,8 +145,9 @@ def watermark_drops(joined_messages: DataFrame, trigger_seconds: int = 120, late
     per_batch = recs.groupBy("batch").agg(F.max(F.unix_micros("timestamp")).alias("_max"))
     earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -2)
     marks = per_batch.select("batch", (F.max("_max").over(earlier) - lateness_seconds * 1_000_000).alias("_wm"))
-    out = recs.join(broadcast_if_small(marks, max_batches), "batch").filter(
-        F.unix_micros("timestamp") <= F.col("_wm"))
+    width = window_seconds * 1_000_000
+    window_end = (F.floor(F.unix_micros("timestamp") / width) + 1) * width
+    out = recs.join(marks, "batch").filter(window_end <= F.col("_wm"))
     return out.select("partition", "offset", "broker_time", "adId", "timestamp",
                       F.timestamp_micros("_wm").alias("watermark"),
                       ((F.col("_wm") - F.unix_micros("timestamp")) / 1000).cast("bigint").alias("behind_ms"))

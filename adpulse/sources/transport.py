@@ -104,6 +104,6 @@ def starting_offsets(stops: DataFrame) -> dict:
 
 
 def table_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """A message table of a folder read as a stream of its files."""
-    return (spark.readStream.schema(MESSAGE_SCHEMA).option("pathGlobFilter", f"{table}.parquet")
-            .parquet(folder))
+    """A message table of a folder read as a stream of its files, whether the
+    table is one file or a folder of them (a pattern makes Spark accept both)."""
+    return spark.readStream.schema(MESSAGE_SCHEMA).parquet(f"{folder.rstrip('/')}/{table}.parque[t]")

@@ -161,22 +161,25 @@ def live_totals(valid_joined: DataFrame) -> DataFrame:
 
 
 def start_landing(messages: DataFrame, schema: RecordSchema, table_path: str, quarantine_path: str,
-                  checkpoint: str, copy_lateness: str = "10 minutes", trigger: dict | None = None):
+                  checkpoint: str, trigger: dict | None = None):
     """Validates each record; appends valid decoded rows (with partition and
     offset) to ``table_path`` and invalid records (partition, offset, raw
     value, status) to ``quarantine_path``.
 
-    Rows repeated at one (partition, offset) are copies of one record and
-    are dropped while the watermark on broker time (``copy_lateness``) keeps
-    them in state. Each micro-batch is written under its batch id with
+    Rows repeated at one (partition, offset) are copies of one record: they are
+    dropped within a micro-batch, and against what earlier ones have written,
+    however late they come. Each micro-batch is written under its batch id with
     overwrite, so a retried batch replaces its own output (exactly once).
     """
-    uniq = (messages.withWatermark("timestamp", copy_lateness)
-            .dropDuplicatesWithinWatermark(["topic", "partition", "offset"]))
-    checked = decode.validate(uniq.withColumn("raw", F.col("value")), schema,
+    checked = decode.validate(messages.withColumn("raw", F.col("value")), schema,
                               keep=["partition", "offset", "raw"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.dropDuplicates(["partition", "offset"])
+        if batch_id:
+            for path in (table_path, quarantine_path):
+                landed = batch.sparkSession.read.schema("partition int, offset bigint, batch bigint").parquet(path)
+                batch = batch.join(landed.where(F.col("batch") < batch_id).drop("batch"), ["partition", "offset"], "left_anti")
         batch.persist()
         ok = batch.filter(F.col("status") == OK).select("partition", "offset", *schema.names)
         bad = batch.filter(F.col("status") != OK).select("partition", "offset", F.col("raw").alias("value"), "status")

@@ -33,12 +33,11 @@ def end_of_input(spark: SparkSession, path: str, topic: str) -> None:
     df.coalesce(1).write.mode("append").parquet(path)
 
 
-def await_all(queries, timeout_s: float = 1800) -> None:
-    """Waits for ``availableNow`` queries to finish; re-raises a failure."""
+def await_all(queries) -> None:
+    """Waits for ``availableNow`` queries to finish, however long they take;
+    re-raises a failure."""
     for q in queries:
-        if not q.awaitTermination(timeout_s):
-            q.stop()
-            raise TimeoutError(f"streaming query {q.name or q.id} did not finish in {timeout_s}s")
+        q.awaitTermination()
         if q.exception() is not None:
             raise q.exception()
 
