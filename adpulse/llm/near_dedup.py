@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from adpulse.llm.components import connected_components
 from adpulse.llm.rolling import Spans, byte_values, mix, ragged, space_table, text_slices, word_bounds
@@ -95,31 +96,52 @@ def sketches(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_id binary, bands array<long>")
 
 
-def shingle_sets(docs: DataFrame) -> DataFrame:
-    """doc_id and shingles (array of distinct hashes)."""
+def shingle_sets(docs: DataFrame, *carried: str) -> DataFrame:
+    """doc_id, the ``carried`` columns and shingles (array of distinct hashes)."""
+    kept = docs.select("doc_id", *carried)
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
         for rows, data, bounds in text_slices(batches, "text"):
             hashes, at = shingler.sets(data, bounds)
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.ListArray.from_arrays(at.astype(np.int32), hashes.astype(np.int64))],
-                                             ["doc_id", "shingles"])
+            yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in names), pa.ListArray.from_arrays(at.astype(np.int32), hashes.astype(np.int64))],
+                                             [*names, "shingles"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, shingles array<long>")
+    names = kept.columns
+    return docs.select(*names, "text").mapInArrow(run, kept.schema.add("shingles", ArrayType(LongType())))
 
 
-def candidate_pairs(classes: DataFrame) -> DataFrame:
-    """a, b: in each bucket every document with the two centres of the bucket:
-    the one that shares most buckets with most others, which in a group of
-    edited copies is the least edited, and the one with the smallest id."""
-    members = classes.select("doc_id", F.explode("bands").alias("band"))
+def candidate_pairs(classes: DataFrame, percent: int) -> DataFrame:
+    """centre, doc_id: in each bucket every document with the two centres of the
+    bucket: the one that shares most buckets with most others, which in a group
+    of edited copies is the least edited, and the one with the smallest id.
+    Pairs whose set sizes alone rule out ``percent`` % are left out."""
+    members = classes.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = stored(members.join(shared, "band"), "near-buckets")
     weight = members.groupBy("doc_id").agg(F.sum("size").alias("weight"))
+    as_centre = F.struct("doc_id", "n_shingles")
     centres = members.join(weight, "doc_id").groupBy("band").agg(
-        F.max(F.struct("weight", (-F.col("doc_id")).alias("order"))).alias("top"), F.min("doc_id").alias("least"))
-    centres = centres.select("band", F.explode(F.array_distinct(F.array(-F.col("top.order"), "least"))).alias("a"))
-    return members.join(centres, "band").where("a != doc_id").select(
-        F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct()
+        F.max_by(as_centre, F.struct("weight", -F.col("doc_id"))).alias("top"), F.min(as_centre).alias("least"))
+    centres = centres.select("band", F.explode(F.array_distinct(F.array("top", "least"))).alias("centre"))
+    sizes = F.col("n_shingles"), F.col("centre.n_shingles")
+    return (members.join(centres, "band").where(F.col("centre.doc_id") != F.col("doc_id"))
+            .where(100 * F.least(*sizes) >= percent * F.greatest(*sizes))
+            .select(F.col("centre.doc_id").alias("centre"), "doc_id").distinct())
+
+
+def confirmed(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets share at least ``percent`` % of their
+    union, as a, b. Only the sets of documents in pairs are made, and each
+    travels once to each of its centres. The hints let both joins use one
+    shuffle of the texts, without sorting them."""
+    texts = docs.select("doc_id", "text")
+    members = shingle_sets(texts.join(pairs.groupBy("doc_id").agg(F.collect_list("centre").alias("centres")).hint("shuffle_hash"), "doc_id"), "centres")
+    centres = shingle_sets(texts.join(pairs.select(F.col("centre").alias("doc_id")).distinct().hint("shuffle_hash"), "doc_id"))
+    members = members.select(F.explode("centres").alias("a"), F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
+    common = F.size(F.array_intersect("x", "y"))
+    return (members.join(centres.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
+            .where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -134,14 +156,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     found = stored(sketches(docs), "near-sketches")
     sets = stored(found.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("first_id")), "near-sets")
-    classes = found.join(sets, "set_id").where("doc_id = first_id").select("doc_id", "bands").dropDuplicates(["doc_id"])
-    pairs = stored(candidate_pairs(classes), "near-pairs")
-    needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    full = stored(shingle_sets(docs.select("doc_id", "text").join(needed, "doc_id")).dropDuplicates(["doc_id"]), "near-shingles")
-    common = F.size(F.array_intersect("x", "y"))
-    links = (pairs.join(full.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
-             .join(full.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
-             .where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b"))
+    classes = found.join(sets, "set_id").where("doc_id = first_id").select("doc_id", "n_shingles", "bands").dropDuplicates(["doc_id"])
+    pairs = stored(candidate_pairs(classes, percent), "near-pairs")
+    links = confirmed(docs, pairs, percent)
     groups = connected_components(links)
     named = sets.join(groups, sets.first_id == groups.node, "left").select("set_id", F.coalesce("component", "first_id").alias("component"))
     return found.join(named, "set_id", "left").select(
