@@ -26,8 +26,10 @@ LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
 DISGUISE = -1.0  # log probability of a look-alike or of a letter repeated
 CLASSES = 64  # 0 no letter, 1-26 a-z, 27-59 sharp s to y with diaeresis, 60 other letters
 GRAMS = (4, 5, 6)
+STEMS = range(5, 14)  # lengths of word beginnings that count if the word goes on
 BUCKETS = 1 << 20
 MIN_TOXIC = 3
+FEATURES = ("first", "second", "third", "log_words")
 
 
 def letter_class(c: str) -> int:
@@ -135,8 +137,10 @@ class WordGrams:
                 np.concatenate([word, np.array(more_word, np.int64)]))
 
     def grams(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Buckets of each word's n-grams, end to end, and their bounds. A word
-        is marked at both ends; one too short for an n-gram has none."""
+        """Buckets of each word's n-grams and stems, end to end, and their
+        bounds. A word is marked at both ends; one too short for an n-gram has
+        none. A stem is the beginning of a longer word, kept apart from the
+        same letters elsewhere: compounds of an insult share only that."""
         marked = [f"^{self.restorer.restore(w)}$".encode() for w in words]
         size = np.fromiter(map(len, marked), np.int64, len(marked))
         ends = np.cumsum(size)
@@ -147,6 +151,11 @@ class WordGrams:
             at = ragged(ends - size, count)
             parts.append((self.spans.of(prefix, at, at + n) % np.uint64(BUCKETS)).astype(np.int64))
             owners.append(np.repeat(np.arange(len(words)), count))
+        for n in STEMS:
+            longer = np.flatnonzero(size > n + 1)
+            at = (ends - size)[longer]
+            parts.append(((self.spans.of(prefix, at, at + n) + np.uint64(1)) % np.uint64(BUCKETS)).astype(np.int64))
+            owners.append(longer)
         owner = np.concatenate(owners)
         order = np.argsort(owner, kind="stable")
         return np.concatenate(parts)[order], np.searchsorted(owner[order], np.arange(len(words) + 1))
@@ -181,7 +190,9 @@ def evidence(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -
 
 
 def strongest(docs: DataFrame, model: np.ndarray, weights: np.ndarray, keep: str) -> DataFrame:
-    """The column ``keep``, and the evidence of each text's two strongest words."""
+    """The column ``keep``, and FEATURES of each text: the evidence of its
+    strongest words, and the logarithm of its number of words, since a long text
+    meets weak evidence by chance."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         maker = WordGrams(model)
         known, known_values = np.empty(0, np.uint64), np.empty(0)
@@ -189,6 +200,7 @@ def strongest(docs: DataFrame, model: np.ndarray, weights: np.ndarray, keep: str
             names, hashes, text, word = maker.words(data, bounds)
             at = np.minimum(np.searchsorted(known, hashes), max(len(known) - 1, 0))
             old = known[at] == hashes if len(known) else np.zeros(len(hashes), bool)
+            n_words = np.bincount(text, minlength=rows.num_rows)
             value = np.zeros(len(hashes))
             value[old] = known_values[at[old]]
             if len(new := np.flatnonzero(~old)):
@@ -205,12 +217,14 @@ def strongest(docs: DataFrame, model: np.ndarray, weights: np.ndarray, keep: str
             order = np.lexsort((-found, text))
             text, found = text[order], found[order]
             rank = np.arange(len(text)) - np.searchsorted(text, text)
-            top = np.zeros((2, rows.num_rows))
-            for k in (0, 1):
+            top = np.zeros((len(FEATURES), rows.num_rows))
+            for k in range(len(FEATURES) - 1):
                 top[k, text[rank == k]] = found[rank == k]
-            yield pa.RecordBatch.from_arrays([rows.column(keep), pa.array(top[0]), pa.array(top[1])], [keep, "first", "second"])
+            top[-1] = np.log1p(n_words)
+            yield pa.RecordBatch.from_arrays([rows.column(keep), *map(pa.array, top)], [keep, *FEATURES])
 
-    return docs.select(keep, "text").mapInArrow(run, f"{keep} {docs.schema[keep].dataType.simpleString()}, first double, second double")
+    features = "".join(f", {name} double" for name in FEATURES)
+    return docs.select(keep, "text").mapInArrow(run, f"{keep} {docs.schema[keep].dataType.simpleString()}{features}")
 
 
 def logistic_fit(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray:
@@ -254,11 +268,12 @@ def score(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000) -> Dat
 
     # Each labelled text is judged by the counts of the others alone.
     apart = [strongest(labelled.where(F.col("toxic") == label), model, weights(label, 1 - label), "toxic") for label in (0, 1)]
-    bins = (apart[0].union(apart[1]).groupBy("toxic", F.round("first", 1).alias("first"), F.round("second", 1).alias("second"))
-            .count().toPandas())
-    beta = logistic_fit(np.column_stack([np.ones(len(bins)), bins["first"], bins["second"]]), bins["toxic"].to_numpy(float),
+    bins = (apart[0].union(apart[1]).groupBy("toxic", *(F.round(name, 1).alias(name) for name in FEATURES)).count().toPandas())
+    beta = logistic_fit(np.column_stack([np.ones(len(bins)), bins[list(FEATURES)]]), bins["toxic"].to_numpy(float),
                         bins["count"].to_numpy(float))
-    logit = F.lit(float(beta[0])) + float(beta[1]) * F.col("first") + float(beta[2]) * F.col("second")
+    logit = F.lit(float(beta[0]))
+    for name, weight in zip(FEATURES, beta[1:], strict=True):
+        logit += float(weight) * F.col(name)
     return strongest(docs, model, weights(0, 0), "doc_id").select("doc_id", (1 / (1 + F.exp(-logit))).alias("score"))
 
 
