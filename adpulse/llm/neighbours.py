@@ -155,7 +155,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     blocks = in_cells(classes.select("id", "embedding"), cells, False)
     asked_blocks = in_cells(asked.distinct().select(F.col("vec_id").alias("id"), "embedding"), cells, True)
     pairs = asked_blocks.toDF("cell", "query_ids", "query_vectors").join(blocks, "cell")
-    found = compared(pairs, size, k + 1).join(classes.select(F.col("id").alias("found"), "members"), "found")
+    # k + 1 groups of equal vectors hold a query's k nearest even if it is in one.
+    best = Window.partitionBy("query").orderBy(F.desc("score"), "found")
+    finds = compared(pairs, size, k + 1).groupBy("query", "found").agg(F.max("score").alias("score"))
+    found = finds.withColumn("n", F.row_number().over(best)).where(F.col("n") <= k + 1).join(classes.select(F.col("id").alias("found"), "members"), "found")
     rows = found.select("query", "score", F.explode("members").alias("vec_id")).where("query != vec_id").distinct()
     order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
     return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
