@@ -18,6 +18,27 @@ def join_fanout(joined: DataFrame) -> DataFrame:
     return joined.groupBy("impId", "adId", "timestamp").agg(F.count(F.lit(1)).alias("count"))
 
 
+def _impressions_per_ad(imps: DataFrame) -> DataFrame:
+    return imps.groupBy("impId", "adId").agg(F.count(F.lit(1)).alias("_imps"))
+
+
+def fanout_of(imps: DataFrame, clicks: DataFrame) -> DataFrame:
+    """``join_fanout`` of the unbounded join on impId, without building its
+    pairs. ``clicks`` holds one row per (impId, timestamp). Batch only."""
+    return clicks.select("impId", "timestamp").join(_impressions_per_ad(imps), "impId").select(
+        "impId", "adId", "timestamp", F.col("_imps").alias("count"))
+
+
+def joined_per_ad_window(imps: DataFrame, clicks: DataFrame, window: str = "2 minutes") -> DataFrame:
+    """``per_ad_window`` over the click times of the unbounded join on impId:
+    each side is counted per impId first, and the counts are multiplied, so an
+    impId with many events on both sides costs no pairs. Batch only."""
+    per_window = clicks.groupBy("impId", F.window("timestamp", window).alias("window")).agg(
+        F.count(F.lit(1)).alias("_clicks"))
+    joined = per_window.join(_impressions_per_ad(imps), "impId")
+    return joined.groupBy("window", "adId").agg(F.sum(F.col("_clicks") * F.col("_imps")).alias("count"))
+
+
 def flatten_window(df: DataFrame, window_col: str = "window") -> DataFrame:
     """Replaces a ``window`` struct by ``window_start`` and ``window_end``."""
     others = [c for c in df.columns if c != window_col]

@@ -82,7 +82,8 @@ def join_clicks_exact(spark: SparkSession, folder: str) -> DataFrame:
 
 def clicks_per_ad_window(spark: SparkSession, folder: str) -> DataFrame:
     """Joined clicks per ad per two-minute window of click time."""
-    out = counts.per_ad_window(join_clicks_exact(spark, folder), "timestamp", DEFAULT_POLICY.report_window)
+    out = counts.joined_per_ad_window(dedup_impressions_exact(spark, folder), dedup_clicks_exact(spark, folder),
+                                      DEFAULT_POLICY.report_window)
     return counts.flatten_window(out)
 
 
@@ -98,7 +99,7 @@ def click_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 def join_fanout(spark: SparkSession, folder: str) -> DataFrame:
     """Impressions each click joined, per (impId, adId, click time)."""
-    return counts.join_fanout(join_clicks_exact(spark, folder))
+    return counts.fanout_of(dedup_impressions_exact(spark, folder), dedup_clicks_exact(spark, folder))
 
 
 # -- the validity rules --------------------------------------------------------

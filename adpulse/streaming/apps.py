@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from adpulse.config import DEFAULT_POLICY, Policy, Topics
 from adpulse.operators import decode, encode
 from adpulse.streaming import jobs
-from adpulse.streaming.policy_state import valid_clicks_stream
+from adpulse.streaming.policy_state import BUCKETS, valid_clicks_stream
 
 
 @dataclass
@@ -39,7 +39,7 @@ class StreamConfig:
     report_trigger: dict = field(default_factory=lambda: {"processingTime": "2 minutes"})
     live_sink: str = "table"
     valid_topic: str = Topics.JOINED_CLICK
-    state_buckets: int | None = None
+    state_buckets: int = BUCKETS
 
     def checkpoint(self, job: str) -> str:
         return f"{self.root.rstrip('/')}/checkpoint/{job}"
