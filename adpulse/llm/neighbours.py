@@ -26,6 +26,11 @@ def matrix(column: pa.Array) -> np.ndarray:
     return values.reshape(len(column), -1)
 
 
+def components(vectors: DataFrame) -> type:
+    """The type that holds the vectors' components exactly."""
+    return np.float32 if vectors.schema["embedding"].dataType.elementType.typeName() == "float" else np.float64
+
+
 class Cells:
     """Random cells of ``TABLES`` tables. Vectors are scaled by the largest
     norm and get one more coordinate that makes them unit length, so that the
@@ -64,34 +69,32 @@ class Cells:
 
 
 def in_cells(vectors: DataFrame, cells: Cells, queries: bool) -> DataFrame:
-    """cell, ids and vectors: blocks of at most ``BLOCK`` rows of one cell."""
-    def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """cell, ids and vectors: blocks of about ``BLOCK`` rows of one cell. A cell
+    with more rows is dealt over as many blocks as it needs, by a hash of the ids."""
+    stored = components(vectors)
+
+    def codes(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+        for part in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
+            x = matrix(part.column("embedding"))
+            yield part, cells.of_queries(x) if queries else cells.of_vectors(x)
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
-                x = matrix(part.column("embedding"))
-                codes = cells.of_queries(x) if queries else cells.of_vectors(x)
-                row = np.repeat(np.arange(len(x)), codes.shape[1])
-                raw = [r.tobytes() for r in x.astype(np.float32)]
-                yield pa.RecordBatch.from_arrays([pa.array(codes.ravel()), part.column("id").take(pa.array(row)), pa.array(raw, pa.binary()).take(pa.array(row))],
-                                                 ["cell", "id", "vector"])
-
-    def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[int, int, bytes]] = []
-
-        def block() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array([held[0][0]]), pa.array([[h[1] for h in held]], pa.list_(pa.int64())),
-                                               pa.array([b"".join(h[2] for h in held)], pa.binary())], ["cell", "ids", "vectors"])
+            for _, code in codes(batch):
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.unique(code, return_counts=True)], ["cell", "n"])
+
+    def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in zip(*(batch.column(c).to_pylist() for c in ("cell", "id", "vector")), strict=True):
-                if held and (row[0] != held[0][0] or len(held) >= BLOCK):
-                    yield block()
-                    held = []
-                held.append(row)
-        if held:
-            yield block()
+            for part, code in codes(batch):
+                row = pa.array(np.repeat(np.arange(len(code)), code.shape[1]))
+                raw = pa.array([r.tobytes() for r in matrix(part.column("embedding")).astype(stored)], pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(code.ravel()), part.column("id").take(row), raw.take(row)], ["cell", "id", "vector"])
 
-    rows = vectors.mapInArrow(assign, "cell long, id long, vector binary")
-    return rows.hint("rebalance", "cell").sortWithinPartitions("cell").mapInArrow(gather, "cell long, ids array<long>, vectors binary")
+    large = vectors.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).where(F.col("n") > BLOCK)
+    rows = vectors.mapInArrow(assign, "cell long, id long, vector binary").join(large, "cell", "left")
+    block = F.coalesce(F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / BLOCK)), F.lit(0))
+    held = rows.groupBy("cell", block.alias("block")).agg(F.collect_list(F.struct("id", "vector")).alias("held"))
+    return held.select("cell", F.col("held.id").alias("ids"), F.col("held.vector").alias("vectors"))
 
 
 def best_of(query: np.ndarray, found: np.ndarray, score: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
@@ -105,15 +108,21 @@ def best_of(query: np.ndarray, found: np.ndarray, score: np.ndarray, k: int) ->
     return query[top], found[top], score[top]
 
 
-def compared(pairs: DataFrame, dimension: int, k: int) -> DataFrame:
-    """query, found and score: the best finds of each query in pairs of blocks."""
+def by_query(query: np.ndarray, found: np.ndarray, score: np.ndarray) -> pa.RecordBatch:
+    """One row a query, with its finds as lists. Rows of a query are adjacent."""
+    ids, starts = np.unique(query, return_index=True)
+    ends = pa.array(np.append(starts, len(query)).astype(np.int32))
+    return pa.RecordBatch.from_arrays([pa.array(ids), *(pa.ListArray.from_arrays(ends, pa.array(x)) for x in (found, score))], ["query", "found", "score"])
+
+
+def compared(pairs: DataFrame, dimension: int, types: tuple[type, type], k: int) -> DataFrame:
+    """query, found and score (lists): the best finds of each query in pairs of blocks."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)]
         for batch in batches:
             for qi, qv, ci, cv in zip(*(batch.column(c) for c in ("query_ids", "query_vectors", "ids", "vectors")), strict=True):
                 qi, ci = qi.values.to_numpy(), ci.values.to_numpy()
-                q = np.frombuffer(qv.as_buffer(), np.float32).reshape(-1, dimension).astype(np.float64)
-                c = np.frombuffer(cv.as_buffer(), np.float32).reshape(-1, dimension).astype(np.float64)
+                q, c = (np.frombuffer(b"".join(v.as_py()), t).reshape(-1, dimension).astype(np.float64) for v, t in zip((qv, cv), types, strict=True))
                 near = q @ c.T
                 least = np.partition(near, -k, axis=1)[:, -k, None] if len(c) > k else np.full((len(q), 1), -np.inf)
                 a, b = np.nonzero(near >= least - 1e-9)
@@ -122,11 +131,28 @@ def compared(pairs: DataFrame, dimension: int, k: int) -> DataFrame:
                 if len(held[0]) > KEPT_ROWS:
                     held = list(best_of(*held, k))
                     if len(held[0]) > KEPT_ROWS // 2:
-                        yield pa.RecordBatch.from_arrays([pa.array(x) for x in held], ["query", "found", "score"])
+                        yield by_query(*held)
                         held = [x[:0] for x in held]
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in best_of(*held, k)], ["query", "found", "score"])
+        yield by_query(*best_of(*held, k))
+
+    return pairs.mapInArrow(run, "query long, found array<long>, score array<double>")
+
+
+def merged(finds: DataFrame, k: int) -> DataFrame:
+    """query, found and score: the k best finds of each query, one a row."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)]
+        for batch in batches:
+            sizes = batch.column("found").value_lengths().to_numpy()
+            new = (np.repeat(batch.column("query").to_numpy(), sizes), *(batch.column(c).flatten().to_numpy() for c in ("found", "score")))
+            held = list(best_of(*(np.concatenate(x) for x in zip(held, new, strict=True)), k))
+            if len(held[0]):
+                done = held[0] < held[0][-1]  # the last query may go on in the next batch
+                yield pa.RecordBatch.from_arrays([pa.array(x[done]) for x in held], ["query", "found", "score"])
+                held = [x[~done] for x in held]
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in held], ["query", "found", "score"])
 
-    return pairs.mapInArrow(run, "query long, found long, score double")
+    return finds.repartition("query").sortWithinPartitions("query").mapInArrow(run, "query long, found long, score double")
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
@@ -156,9 +182,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     asked_blocks = in_cells(asked.distinct().select(F.col("vec_id").alias("id"), "embedding"), cells, True)
     pairs = asked_blocks.toDF("cell", "query_ids", "query_vectors").join(blocks, "cell")
     # k + 1 groups of equal vectors hold a query's k nearest even if it is in one.
-    best = Window.partitionBy("query").orderBy(F.desc("score"), "found")
-    finds = compared(pairs, size, k + 1).groupBy("query", "found").agg(F.max("score").alias("score"))
-    found = finds.withColumn("n", F.row_number().over(best)).where(F.col("n") <= k + 1).join(classes.select(F.col("id").alias("found"), "members"), "found")
+    found = merged(compared(pairs, size, (components(asked), components(all_)), k + 1), k + 1).join(classes.select(F.col("id").alias("found"), "members"), "found")
     rows = found.select("query", "score", F.explode("members").alias("vec_id")).where("query != vec_id").distinct()
     order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
     return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
