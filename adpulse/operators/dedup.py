@@ -60,9 +60,10 @@ def _kept_times(times: Column, window_micros: int) -> Column:
     return F.aggregate(rest, init, step)["kept"]
 
 
-# Ids with more distinct times than this take the split path of
-# ``adpulse.operators.hot_keys``; the others are scanned whole.
-HOT_KEY_EVENTS = 200_000
+# Ids with more distinct times than this take the linear, split path of
+# ``adpulse.operators.hot_keys``. The scan of the others copies the kept times
+# at each step, which is quick only for short histories. Both give the same rows.
+HOT_KEY_EVENTS = 2_000
 
 
 def keep_spaced(pairs: DataFrame, key: str, time_col: str, window_seconds: float,

@@ -89,10 +89,11 @@ def keep_spaced_split(times: DataFrame, stats: DataFrame, w_micros: int,
                       target_events: int = 1_000_000) -> DataFrame:
     """(_k, _t, _kept) for distinct (_k string id, _t epoch micros) of hot
     ids. ``stats`` holds (_k, n, lo, hi) per hot id."""
-    width = F.greatest(F.lit(64 * w_micros),
-                       F.ceil((F.col("hi") - F.col("lo") + 1) * F.lit(target_events) / F.col("n")).cast("long"))
+    # In doubles: micros times events overflow a long beyond some hundred days.
+    share = F.lit(float(target_events)) / F.col("n")
+    width = F.greatest(F.lit(64 * w_micros), F.ceil((F.col("hi") - F.col("lo") + 1) * share).cast("long"))
     sized = stats.select("_k", "lo", width.alias("_w"))
-    chunked = times.join(F.broadcast(sized), "_k").withColumn(
+    chunked = times.join(sized, "_k").withColumn(
         "_c", F.floor((F.col("_t") - F.col("lo")) / F.col("_w")).cast("long")).select("_k", "_c", "_t")
     summary = chunked.groupBy("_k", "_c").applyInPandas(_summaries(w_micros), SUMMARY)
     entries = summary.groupBy("_k").applyInPandas(_entries(w_micros), ENTRY)

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from adpulse.schemas import MESSAGE_SCHEMA
 
-# 2200-01-01T00:00:00Z in epoch milliseconds.
-END_OF_INPUT_MS = 7_258_118_400_000
+# 2262-04-01T00:00:00Z in epoch milliseconds, close to the last time that pandas can hold.
+END_OF_INPUT_MS = 9_222_422_400_000
 
 
 def end_of_input(spark: SparkSession, path: str, topic: str) -> None:

@@ -78,3 +78,10 @@ def test_hot_key_spanning_many_chunks(spark):
     got = run_split(spark, rows, threshold=100)
     assert got["hot"] == brute(times)
     assert got["cold"] == [0.0, 60.0]
+
+
+def test_busy_id_over_many_days(spark):
+    # More events than a whole scan takes, spread over 200 days.
+    times = [i * 2_880.0 + (i % 3) * 1_430.0 for i in range(6000)]
+    times += [t + 45.0 for t in times[::7]]
+    assert run(spark, [("busy", t) for t in times])["busy"] == brute(times)

@@ -63,6 +63,14 @@ def test_click_before_its_impression_joins_once(spark):
     assert [(r["impId"], r["timestamp"].second) for r in rows] == [("k", 5)]
 
 
+def test_valid_clicks_of_any_date(spark):
+    policy = Policy(imp_valid_seconds=60, click_dedup_seconds=30)
+    for years in (177, 976):  # 2201, and a year that pandas cannot hold
+        s = years * 31_557_600
+        rows = _replay(spark, [[imp("k", s, "A", 0), click("k", s + 5, 1)]], policy)
+        assert [r["impId"] for r in rows] == ["k"]
+
+
 def test_late_rows_in_window_report(spark):
     root = tempfile.mkdtemp(prefix="adpulse-late-")
     inbox = FileTransport(f"{root}/in")
