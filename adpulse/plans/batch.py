@@ -8,7 +8,7 @@ analyses at the landed tables instead of reparsing JSON.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adpulse.config import DEFAULT_POLICY, Policy
@@ -220,6 +220,21 @@ def ctr_per_ad_window(spark: SparkSession, folder: str) -> DataFrame:
     return out.withColumn("ctr", counts.ratio("clicks", "impressions"))
 
 
+def ctr_by_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """Click-through rate per ad by how often the user had seen the ad: the
+    n-th valid impression of an ad for a user has exposure n. Shows after how
+    many impressions an ad is no longer worth showing. Impressions without a
+    user or an ad are left out."""
+    vimps, vclicks = _valid_sides(spark, folder)
+    seen = Window.partitionBy("userId", "adId").orderBy("timestamp", "impId")
+    shown = (vimps.filter(F.col("userId").isNotNull() & F.col("adId").isNotNull())
+             .select("impId", "timestamp", "adId", F.row_number().over(seen).cast("long").alias("exposure")))
+    clicked = vclicks.select("impId", F.col("impTimestamp").alias("timestamp"), F.lit(1).alias("clicked")).distinct()
+    per = shown.join(clicked, ["impId", "timestamp"], "left").groupBy("adId", "exposure").agg(
+        F.count(F.lit(1)).alias("impressions"), F.count("clicked").alias("clicks"))
+    return per.withColumn("ctr", counts.ratio("clicks", "impressions"))
+
+
 def inventory_daily_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Per placement and UTC day: valid impressions, valid clicks, CTR."""
     vimps, vclicks = _valid_sides(spark, folder)

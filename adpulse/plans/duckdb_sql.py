@@ -217,6 +217,12 @@ SELECT COALESCE(i.d, c.d) AS day, CASE WHEN i.d IS NOT NULL THEN i.inventoryId E
        COALESCE(i.n, 0) AS impressions, COALESCE(c.n, 0) AS clicks,
        CASE WHEN COALESCE(i.n, 0) > 0 THEN COALESCE(c.n, 0) / i.n END AS ctr
 FROM i FULL OUTER JOIN c ON i.d = c.d AND i.inventoryId IS NOT DISTINCT FROM c.inventoryId"""
+CTR_BY_EXPOSURE = f"""WITH RECURSIVE {IMP}, {CLK}{_VALID},
+shown AS (SELECT impId, "timestamp", adId, row_number() OVER (PARTITION BY userId, adId ORDER BY "timestamp", impId) AS exposure
+          FROM vimp WHERE userId IS NOT NULL AND adId IS NOT NULL),
+clicked AS (SELECT DISTINCT impId, impTimestamp FROM vclk)
+SELECT adId, exposure, count(*) AS impressions, count(c.impId) AS clicks, count(c.impId) / count(*) AS ctr
+FROM shown s LEFT JOIN clicked c ON s.impId = c.impId AND s."timestamp" = c.impTimestamp GROUP BY ALL"""
 UNIQUE_CLICKERS_PER_AD_DAY = f"""WITH RECURSIVE {IMP}, {CLK}{_VALID}
 SELECT CAST("timestamp" AS DATE) AS day, adId, count(DISTINCT userId) AS users, count(*) AS clicks
 FROM vclk GROUP BY ALL"""
@@ -397,6 +403,7 @@ SELECT DISTINCT topic, "partition", "offset", value, status FROM (
 WHERE status <> 'ok'"""
 
 BY_JOB = {
+    "ctr_by_exposure": CTR_BY_EXPOSURE,
     "quarantined_records": QUARANTINED_RECORDS,
     "ingest_impressions": INGEST_IMPRESSIONS,
     "ingest_clicks": INGEST_CLICKS,
