@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.config import run_folder
@@ -18,12 +18,15 @@ from adpulse.llm.scratch import stored
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 
+def digest(text: Column) -> Column:
+    """SHA-256 of a text without ASCII white space. A null text counts as empty."""
+    return F.sha2(F.regexp_replace(F.coalesce(text, F.lit("")), WHITE_SPACE, "").cast("binary"), 256)
+
+
 def digests(docs: DataFrame) -> DataFrame:
-    """doc_id, n_chars (code points of the whole text) and text_sha256 (of the
-    text without ASCII white space). A null text counts as empty."""
-    text = F.coalesce("text", F.lit(""))
-    return docs.select("doc_id", F.length(text).cast("long").alias("n_chars"),
-                       F.sha2(F.regexp_replace(text, WHITE_SPACE, "").cast("binary"), 256).alias("text_sha256"))
+    """doc_id, n_chars (code points of the whole text) and text_sha256."""
+    return docs.select("doc_id", F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"),
+                       digest(F.col("text")).alias("text_sha256"))
 
 
 class DigestIndex:
@@ -72,3 +75,23 @@ def exact_groups(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return DigestIndex(spark, run_folder(spark, "digest-index"), buckets).add(docs)
+
+
+def distinct_texts(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that stay, whole: one for each text.
+
+    Rows are told apart by doc_id and text, so a doc_id that also has another
+    text keeps that one. Of rows that repeat both, the one with the most code
+    points stays. Only those are gathered by text; all others stay in place.
+    """
+    marks = exact_groups(docs).groupBy("doc_id", "text_sha256", "kept").agg(F.count(F.lit(1)).alias("n"))
+    marked = stored(marks.where("NOT kept OR n > 1"), "text-copies")
+    repeated = stored(marked.where("kept"), "text-copies")
+
+    def same(other: DataFrame) -> Column:
+        return docs["doc_id"].eqNullSafe(other["doc_id"]) & (digest(docs["text"]) == other["text_sha256"])
+
+    rows = docs.join(repeated, same(repeated), "left_semi").select(F.struct("*").alias("row"))
+    text = F.col("row.text")
+    one = rows.groupBy("row.doc_id", digest(text)).agg(F.min_by("row", F.struct(-F.length(F.coalesce(text, F.lit(""))), text)).alias("row"))
+    return docs.join(marked, same(marked), "left_anti").union(one.select("row.*"))

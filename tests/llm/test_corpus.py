@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from adpulse.llm import bpe, chat, exact_dedup, near_dedup, neighbours, packing, substring_dedup, suffix_dedup, toxicity, warc
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -27,6 +28,16 @@ def test_exact_groups(docs):
     assert all(r.kept == (r.doc_id == r.keep_id) for r in rows)
 
 
+def test_repeated_rows_keep_one_text(spark):
+    text = " ".join(f"w{i}" for i in range(100))
+    rows = [(1, text, 5), (1, text, 5), (2, "other", 6), (2, text, 6), (3, "a b", 7), (3, "a  b", 7), (4, None, 8), (4, None, 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    kept = corpus_pipeline.drop_exact_copies(spark, docs, "")
+    assert sorted(kept.collect(), key=lambda r: r.doc_id) == [(1, text, 5), (2, "other", 6), (3, "a  b", 7), (4, None, 8)]
+    kept = corpus_pipeline.drop_near_copies(spark, kept, "")
+    assert {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, kept, "").collect()}[1] == text
+
+
 def test_index_keeps_earlier_documents(spark, docs, tmp_path):
     index = exact_dedup.DigestIndex(spark, str(tmp_path / "index"), 3)
     index.add(docs.where("doc_id >= 6")).count()
