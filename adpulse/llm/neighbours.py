@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from adpulse.llm.scratch import stored
+
 TABLES, PROJECTIONS, WIDTH, PROBES = 10, 3, 1.0, 12
 BLOCK = 2048
 KEPT_ROWS = 500_000
@@ -71,7 +73,7 @@ class Cells:
 def in_cells(vectors: DataFrame, cells: Cells, queries: bool) -> DataFrame:
     """cell, ids and vectors: blocks of about ``BLOCK`` rows of one cell. A cell
     with more rows is dealt over as many blocks as it needs, by a hash of the ids."""
-    stored = components(vectors)
+    stored_as = components(vectors)
 
     def codes(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
         for part in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
@@ -87,7 +89,7 @@ def in_cells(vectors: DataFrame, cells: Cells, queries: bool) -> DataFrame:
         for batch in batches:
             for part, code in codes(batch):
                 row = pa.array(np.repeat(np.arange(len(code)), code.shape[1]))
-                raw = pa.array([r.tobytes() for r in matrix(part.column("embedding")).astype(stored)], pa.binary())
+                raw = pa.array([r.tobytes() for r in matrix(part.column("embedding")).astype(stored_as)], pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array(code.ravel()), part.column("id").take(row), raw.take(row)], ["cell", "id", "vector"])
 
     large = vectors.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).where(F.col("n") > BLOCK)
@@ -97,6 +99,21 @@ def in_cells(vectors: DataFrame, cells: Cells, queries: bool) -> DataFrame:
     return held.select("cell", F.col("held.id").alias("ids"), F.col("held.vector").alias("vectors"))
 
 
+def in_blocks(vectors: DataFrame, blocks: int) -> DataFrame:
+    """block, ids and vectors: all rows, dealt over the blocks by a hash of the ids."""
+    stored_as = components(vectors)
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                raw = pa.array([r.tobytes() for r in matrix(batch.column("embedding")).astype(stored_as)], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column("id"), raw], ["id", "vector"])
+
+    held = (vectors.select("id", "embedding").mapInArrow(pack, "id long, vector binary")
+            .groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block")).agg(F.collect_list(F.struct("id", "vector")).alias("held")))
+    return held.select("block", F.col("held.id").alias("ids"), F.col("held.vector").alias("vectors"))
+
+
 def best_of(query: np.ndarray, found: np.ndarray, score: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
     """Each query's k best distinct finds."""
     order = np.lexsort((found, -score, query))
@@ -164,7 +181,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     vectors are indexed once, with the k + 1 smallest ids that can matter.
     Rows that repeat a vec_id count once if their vectors are equal. Every row
     is indexed; the cells visited find about 95 % of the true neighbours even
-    among random directions. No usable vectors give no rows.
+    among random directions. A query whose cells hold fewer than k others is
+    compared with every vector, so it gets k rows whenever there are as many.
+    No usable vectors give no rows.
     """
     def usable(df: DataFrame) -> DataFrame:
         sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -172,18 +191,32 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
 
     all_, asked = usable(vectors), usable(queries)
     norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double")))
-    size, longest = all_.agg(F.max(F.size("embedding")), F.max(norm)).first()
+    size, longest, count = all_.agg(F.max(F.size("embedding")), F.max(norm), F.count(F.lit(1))).first()
     if size is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     cells = Cells(size, longest)
     first = all_.distinct().withColumn("n", F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))).where(F.col("n") <= k + 1)
     classes = first.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.collect_list("vec_id").alias("members"))
     blocks = in_cells(classes.select("id", "embedding"), cells, False)
-    asked_blocks = in_cells(asked.distinct().select(F.col("vec_id").alias("id"), "embedding"), cells, True)
-    pairs = asked_blocks.toDF("cell", "query_ids", "query_vectors").join(blocks, "cell")
-    # k + 1 groups of equal vectors hold a query's k nearest even if it is in one.
-    found = merged(compared(pairs, size, (components(asked), components(all_)), k + 1), k + 1).join(classes.select(F.col("id").alias("found"), "members"), "found")
-    rows = found.select("query", "score", F.explode("members").alias("vec_id")).where("query != vec_id").distinct()
-    order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
-    return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
-        F.col("query").alias("query_id"), "rank", "vec_id", "score")
+    asked = asked.distinct().select(F.col("vec_id").alias("id"), "embedding")
+    types = components(asked), components(all_)
+
+    def ranked(pairs: DataFrame) -> DataFrame:
+        # k + 1 groups of equal vectors hold a query's k nearest even if it is in one.
+        found = merged(compared(pairs, size, types, k + 1), k + 1).join(classes.select(F.col("id").alias("found"), "members"), "found")
+        rows = found.select("query", "score", F.explode("members").alias("vec_id")).where("query != vec_id").distinct()
+        order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
+        return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+            F.col("query").alias("query_id"), "rank", "vec_id", "score")
+
+    near = stored(ranked(in_cells(asked, cells, True).toDF("cell", "query_ids", "query_vectors").join(blocks, "cell")), "neighbours")
+    full = near.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
+    short = stored(asked.join(full, "id", "left_anti"), "neighbours")
+    left = short.count()
+    if not left:
+        return near
+    parts = -(-count // BLOCK)
+    everywhere = in_blocks(short, -(-left // BLOCK)).select(
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias("block"), F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"))
+    rest = ranked(everywhere.join(in_blocks(classes, parts), "block"))
+    return near.join(full.withColumnRenamed("id", "query_id"), "query_id", "left_semi").union(rest)

@@ -197,6 +197,20 @@ def test_nearest_vectors(spark):
     assert found / total >= 0.9
 
 
+def test_every_query_gets_its_neighbours(spark):
+    rng = np.random.default_rng(4)
+    few = {i: rng.normal(size=16).tolist() for i in range(12)}
+    shrunk = {i: rng.normal(size=16).tolist() for i in range(300)} | {300: [1e6] + [0.0] * 15}  # one vector dwarfs the rest
+    for vectors in (few, shrunk):
+        df = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>")
+        rows = neighbours.nearest(df, df.where("vec_id % 3 = 0")).collect()
+        own = defaultdict(dict)
+        for r in rows:
+            own[r.query_id][r["rank"]] = r.vec_id
+        assert sorted(own) == [i for i in sorted(vectors) if i % 3 == 0]
+        assert all(sorted(found) == list(range(1, min(20, len(vectors) - 1) + 1)) and len(set(found.values())) == len(found) for found in own.values())
+
+
 def test_empty_tables(spark, byte_model, word_model):
     none = spark.createDataFrame([], "doc_id long, text string")
     for df in (exact_dedup.exact_groups(none), near_dedup.near_duplicates(none), substring_dedup.remove_repeats(none),
