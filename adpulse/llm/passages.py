@@ -5,13 +5,16 @@ of tokens picks its smallest n-gram by hash, its anchor; consecutive windows
 with one anchor form a segment. Equal windows have equal anchors wherever they
 occur, so only segments that share an anchor need to be compared: equal ones by
 their digest alone, and different ones by a search over their tokens, which a
-solver does shard by shard.
+solver does shard by shard. Where very many different segments share an anchor,
+as at the edges of a common passage, their windows are first told apart by more
+of their tokens, so that no shard grows with the corpus.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -114,6 +117,52 @@ def segment_tokens(docs: DataFrame, wanted: DataFrame, kind: Windows) -> DataFra
         run, "anchor long, doc_id long, start int, windows int, tokens binary")
 
 
+def split_pieces(pieces: DataFrame, kind: Windows, step: int) -> DataFrame:
+    """The segments ``pieces`` (with their tokens), cut into parts of at most
+    ``step`` windows, in the form of ``segments``.
+
+    Cuts lie at multiples of ``step`` before the anchor, which equal windows
+    hold at the same place. The tokens that all windows of such a stretch have
+    in common become the part's anchor, so equal windows share it too."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spans, bytes_ = Spans(), byte_values()
+        for batch in (b.slice(i, 2000) for b in batches for i in range(0, b.num_rows, 2000)):
+            raw = b"".join(batch.column("tokens").to_pylist())
+            prefix = spans.prefix(np.frombuffer(raw, np.uint64) if kind.words else bytes_[np.frombuffer(raw, np.uint8)])
+            start, windows, anchor = (batch.column(c).to_numpy() for c in ("start", "windows", "anchor"))
+            size = windows.astype(np.int64) + kind.width - 1
+            first = np.cumsum(size) - size
+            held = first
+            if step > 1:
+                grams = spans.windows(prefix, kind.gram).view(np.int64)
+                held = first + (grams[first[:, None] + np.arange(kind.width - kind.gram + 1)] == anchor[:, None]).argmax(1)
+            place, piece = ragged(first, windows), np.repeat(np.arange(len(first)), windows)
+            stretch = (held[piece] - place) // step
+            new = np.ones(len(place), bool)
+            new[1:] = (piece[1:] != piece[:-1]) | (stretch[1:] != stretch[:-1])
+            begin = np.flatnonzero(new)
+            count = np.diff(np.append(begin, len(place)))
+            place, piece, stretch = place[begin], piece[begin], stretch[begin]
+            common = held[piece] - stretch * step
+            shared = spans.of(prefix, common, common - step + 1 + kind.width)
+            content = spans.of(prefix, place, place + count + kind.width - 1)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(piece)), pa.array((start[piece] + place - first[piece]).astype(np.int32)),
+                 pa.array(count.astype(np.int32)), pa.array(shared.view(np.int64)), pa.array(content.view(np.int64))],
+                ["doc_id", "start", "windows", "anchor", "content"])
+
+    return pieces.mapInArrow(run, "doc_id long, start int, windows int, anchor long, content long")
+
+
+def part_tokens(pieces: DataFrame, wanted: DataFrame, kind: Windows) -> DataFrame:
+    """``wanted`` parts of ``pieces`` with their tokens, in the form of ``pieces``."""
+    whole = pieces.select("doc_id", F.col("start").alias("from"), (F.col("start") + F.col("windows")).alias("to"), "tokens")
+    bytes_each = 8 if kind.words else 1
+    cut = F.substring("tokens", (F.col("start") - F.col("from")) * bytes_each + 1, (F.col("windows") + kind.width - 1) * bytes_each)
+    return (wanted.join(whole, "doc_id").where((F.col("start") >= F.col("from")) & (F.col("start") < F.col("to")))
+            .select("anchor", "doc_id", "start", "windows", cut.alias("tokens")))
+
+
 Solver = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
@@ -169,21 +218,43 @@ def solved(pieces: DataFrame, kind: Windows, solver: Solver) -> DataFrame:
             .mapInArrow(run, "doc_id long, start int, end int"))
 
 
-def repeated_ranges(docs: DataFrame, kind: Windows, solver: Solver, keep_first: bool) -> DataFrame:
-    """doc_id, start, end (in tokens) of everything covered by a window that
-    occurs elsewhere too, or with ``keep_first`` also occurs earlier: in a
-    smaller doc_id, or before in the same text."""
-    found = stored(segments(docs, kind), "segments")
+def settled(found: DataFrame, kind: Windows, keep_first: bool) -> tuple[DataFrame, DataFrame]:
+    """What equal segments decide: doc_id, start, end of those that are repeats
+    as a whole; and anchor, doc_id, start, windows of one segment of each
+    content, where an anchor has several."""
+    found = stored(found, "segments")
     anchors = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("content").alias("low"), F.max("content").alias("high"))
-    shared = stored(found.join(anchors.where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("mixed")), "anchor"), "segments")
+    # Stored, so that Spark may divide the join's rows of a very common anchor among tasks.
+    anchors = stored(anchors.where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("mixed")), "segments")
+    shared = stored(found.join(anchors, "anchor"), "segments")
     contents = stored(shared.groupBy("anchor", "content", "windows", "mixed").agg(
         F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("copies")), "segments")
     equal = shared.join(contents.where("copies > 1").select("anchor", "content", "first"), ["anchor", "content"])
     if keep_first:
         equal = equal.where(F.struct("doc_id", "start") != F.col("first"))
     equal = equal.select("doc_id", "start", (F.col("start") + F.col("windows") + kind.width - 1).alias("end"))
-    wanted = contents.where("mixed").select("anchor", "first.doc_id", "first.start", "windows")
-    return equal.union(solved(segment_tokens(docs, wanted, kind), kind, solver))
+    return equal, contents.where("mixed").select("anchor", "first.doc_id", "first.start", "windows")
+
+
+def repeated_ranges(docs: DataFrame, kind: Windows, solver: Solver, keep_first: bool) -> DataFrame:
+    """doc_id, start, end (in tokens) of everything covered by a window that
+    occurs elsewhere too, or with ``keep_first`` also occurs earlier: in a
+    smaller doc_id, or before in the same text."""
+    equal, wanted = settled(segments(docs, kind), kind, keep_first)
+    pieces, ready = segment_tokens(docs, wanted, kind), []
+    for step in (isqrt(kind.width), 1):  # of parts with one window, those that share an anchor are equal
+        size = F.sum(F.col("windows") + kind.width)
+        large = stored(wanted.groupBy("anchor").agg(size.alias("size")).where(F.col("size") > SHARD_TOKENS).select("anchor"), "segments")
+        if large.isEmpty():
+            break
+        pieces = stored(pieces, "segments")
+        ready.append(pieces.join(large, "anchor", "left_anti"))
+        crowded = pieces.join(large, "anchor", "left_semi")
+        more, wanted = settled(split_pieces(crowded, kind, step), kind, keep_first)
+        equal, pieces = equal.union(more), part_tokens(crowded, wanted, kind)
+    for other in ready:
+        pieces = pieces.union(other)
+    return equal.union(solved(pieces, kind, solver))
 
 
 def without_ranges(docs: DataFrame, ranges: DataFrame, words: bool, carry: tuple[str, ...] = ()) -> DataFrame:

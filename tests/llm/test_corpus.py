@@ -6,10 +6,11 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from adpulse.llm import bpe, chat, exact_dedup, near_dedup, neighbours, packing, substring_dedup, suffix_dedup, toxicity, warc
+from adpulse.llm import bpe, chat, exact_dedup, near_dedup, neighbours, packing, passages, substring_dedup, suffix_dedup, toxicity, warc
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -91,6 +92,26 @@ def test_repeated_bytes(docs):
     assert {r.carried.kept for r in rows} == {"x"}
 
 
+def test_common_passage_is_searched_in_bounded_parts(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    some = lambda n: " ".join(f"w{i}" for i in rng.integers(0, 5000, n))
+    passage = some(70)
+    docs = spark.createDataFrame([(i, f"{some(40)} {passage if i % 3 else some(9)} {some(40)}", "x") for i in range(150)], "doc_id long, text string, kept string")
+    sizes = []
+
+    def measured(pieces, kind, solver, solved=passages.solved):
+        pieces = pieces.localCheckpoint()
+        of_anchor = pieces.groupBy("anchor").agg(F.sum(F.col("windows") + kind.width).alias("size"))
+        sizes.append(of_anchor.agg(F.max("size")).first()[0] or 0)
+        return solved(pieces, kind, solver)
+
+    monkeypatch.setattr(passages, "solved", measured)
+    monkeypatch.setattr(passages, "SHARD_TOKENS", 1500)
+    test_repeated_words(docs)
+    test_repeated_bytes(docs)
+    assert len(sizes) == 2 and max(sizes) <= 1500
+
+
 def test_merged_runs_are_sorted_with_shared_lengths():
     rng = np.random.default_rng(1)
     suffixes = [(bytes(rng.integers(97, 99, rng.integers(0, 150)).astype(np.uint8)), i) for i in range(500)]
