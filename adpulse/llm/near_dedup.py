@@ -2,9 +2,10 @@
 
 One permutation hashing gives each document one minimum per bin in a single
 pass; empty bins borrow from full ones (optimal densification). Bands of the
-signature are buckets, and in a bucket every document is compared with two
-centres only, so a bucket's pairs grow with its size and not with its square.
-Links are confirmed on the full shingle sets.
+signature are buckets, and in a bucket every document is first compared with two
+centres, which settles groups of edited copies. Documents that this leaves apart
+become centres in turn, until every two of a bucket are in one group, compared,
+or known to be too far apart. Links are confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
@@ -111,11 +112,10 @@ def shingle_sets(docs: DataFrame, *carried: str) -> DataFrame:
     return docs.select(*names, "text").mapInArrow(run, kept.schema.add("shingles", ArrayType(LongType())))
 
 
-def candidate_pairs(classes: DataFrame, percent: int) -> DataFrame:
-    """centre, doc_id: in each bucket every document with the two centres of the
-    bucket: the one that shares most buckets with most others, which in a group
-    of edited copies is the least edited, and the one with the smallest id.
-    Pairs whose set sizes alone rule out ``percent`` % are left out."""
+def buckets(classes: DataFrame) -> DataFrame:
+    """band, doc_id, n_shingles, and the two centres of the bucket as top and
+    least: the document that shares most buckets with most others, which in a
+    group of edited copies is the least edited, and the one with the smallest id."""
     members = classes.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = stored(members.join(shared, "band"), "near-buckets")
@@ -123,25 +123,70 @@ def candidate_pairs(classes: DataFrame, percent: int) -> DataFrame:
     as_centre = F.struct("doc_id", "n_shingles")
     centres = members.join(weight, "doc_id").groupBy("band").agg(
         F.max_by(as_centre, F.struct("weight", -F.col("doc_id"))).alias("top"), F.min(as_centre).alias("least"))
-    centres = centres.select("band", F.explode(F.array_distinct(F.array("top", "least"))).alias("centre"))
+    return members.join(stored(centres, "near-buckets"), "band").select("band", "doc_id", "n_shingles", "top", "least")
+
+
+def candidate_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """centre, doc_id: every document with the two centres of each of its
+    buckets. Pairs whose set sizes alone rule out ``percent`` % are left out."""
+    pairs = members.select("doc_id", "n_shingles", F.explode(F.array_distinct(F.array("top", "least"))).alias("centre"))
     sizes = F.col("n_shingles"), F.col("centre.n_shingles")
-    return (members.join(centres, "band").where(F.col("centre.doc_id") != F.col("doc_id"))
+    return (pairs.where(F.col("centre.doc_id") != F.col("doc_id"))
             .where(100 * F.least(*sizes) >= percent * F.greatest(*sizes))
             .select(F.col("centre.doc_id").alias("centre"), "doc_id").distinct())
 
 
-def confirmed(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets share at least ``percent`` % of their
-    union, as a, b. Only the sets of documents in pairs are made, and each
-    travels once to each of its centres. The hints let both joins use one
-    shuffle of the texts, without sorting them."""
+def compared(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """a (centre), b, and how many shingles the full sets have in common and in
+    all. Only the sets of documents in pairs are made, and each travels once to
+    each of its centres. The hints let both joins use one shuffle of the texts,
+    without sorting them."""
     texts = docs.select("doc_id", "text")
     members = shingle_sets(texts.join(pairs.groupBy("doc_id").agg(F.collect_list("centre").alias("centres")).hint("shuffle_hash"), "doc_id"), "centres")
     centres = shingle_sets(texts.join(pairs.select(F.col("centre").alias("doc_id")).distinct().hint("shuffle_hash"), "doc_id"))
     members = members.select(F.explode("centres").alias("a"), F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
     common = F.size(F.array_intersect("x", "y"))
     return (members.join(centres.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
-            .where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b"))
+            .select("a", "b", common.alias("common"), (F.size("x") + F.size("y")).alias("both"))
+            .select("a", "b", "common", (F.col("both") - F.col("common")).alias("total")))
+
+
+def linked_groups(docs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """node and component of all documents linked with another of their buckets.
+
+    A bucket is done when each member is in the group of its top centre or has
+    been a centre itself, compared with all members outside its own group.
+    Distances between sets obey the triangle inequality, so two members whose
+    likeness to the top centre differs too much need no comparison."""
+    members = stored(buckets(classes), "near-buckets")
+    scores = stored(compared(docs, stored(candidate_pairs(members, percent), "near-pairs")), "near-scores")
+    alike = F.expr(f"100 * common >= {percent} * total")
+    links = scores.where(alike).select("a", "b")
+    to_top = scores.select(F.col("a").alias("top_id"), F.col("b").alias("doc_id"), (F.col("common") / F.col("total")).alias("likeness")).distinct()
+    is_top = F.col("doc_id") == F.col("top_id")
+    rows = (members.select("band", "doc_id", "n_shingles", F.col("top.doc_id").alias("top_id"), F.col("least.doc_id").alias("least_id"))
+            .join(to_top, ["top_id", "doc_id"], "left")
+            .select("band", "doc_id", "n_shingles", "top_id", F.when(is_top, 1.0).otherwise(F.col("likeness")).alias("likeness"),
+                    (is_top | (F.col("doc_id") == F.col("least_id"))).alias("done")))
+    count = 2
+    while True:
+        groups = stored(connected_components(links), "near-groups")
+        rows = (rows.join(groups.toDF("doc_id", "group"), "doc_id", "left").join(groups.toDF("top_id", "top_group"), "top_id", "left")
+                .withColumns({"group": F.coalesce("group", "doc_id"), "top_group": F.coalesce("top_group", "top_id")}))
+        rows = stored(rows, "near-buckets")
+        order = Window.partitionBy("band").orderBy("doc_id")
+        chosen = stored(rows.where("NOT done AND group != top_group").withColumn("place", F.row_number().over(order)).where(F.col("place") <= count)
+                        .select("band", F.col("doc_id").alias("centre"), F.col("n_shingles").alias("n"), F.col("group").alias("own"), F.col("likeness").alias("near")), "near-buckets")
+        if chosen.isEmpty():
+            return groups
+        sizes = F.col("n_shingles"), F.col("n")
+        apart = F.coalesce(100 * F.abs(F.col("likeness") - F.col("near")) > 100 - percent + 1e-6, F.lit(False))
+        pairs = (rows.where("NOT done").join(chosen, "band").where(F.col("group") != F.col("own"))
+                 .where((100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & ~apart).select("centre", "doc_id").distinct())
+        links = links.union(stored(compared(docs, stored(pairs, "near-pairs")).where(alike).select("a", "b"), "near-links"))
+        rows = (rows.drop("group", "top_group").join(chosen.select("band", F.col("centre").alias("doc_id"), F.lit(True).alias("now")), ["band", "doc_id"], "left")
+                .withColumn("done", F.col("done") | F.col("now").isNotNull()).drop("now"))
+        count *= 8
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -157,9 +202,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     found = stored(sketches(docs), "near-sketches")
     sets = stored(found.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("first_id")), "near-sets")
     classes = found.join(sets, "set_id").where("doc_id = first_id").select("doc_id", "n_shingles", "bands").dropDuplicates(["doc_id"])
-    pairs = stored(candidate_pairs(classes, percent), "near-pairs")
-    links = confirmed(docs, pairs, percent)
-    groups = connected_components(links)
+    groups = linked_groups(docs, classes, percent)
     named = sets.join(groups, sets.first_id == groups.node, "left").select("set_id", F.coalesce("component", "first_id").alias("component"))
     return found.join(named, "set_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),

@@ -63,6 +63,17 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert all(r.kept == (r.doc_id == r.component_id) for r in rows)
 
 
+def test_near_duplicates_in_one_bucket(spark, monkeypatch):
+    # Families from one template: close to their own kin, just too far from the others.
+    rows = []
+    for family in range(6):
+        words = [f"w{i}" if i % 40 else f"w{i}of{family}" for i in range(400)]
+        rows += [(10 * family + k, " ".join([*words[:-k or None], *["end"] * k])) for k in range(3)]
+    one_bucket = lambda docs, sketches=near_dedup.sketches: sketches(docs).withColumn("bands", F.array(F.lit(1).cast("long")))
+    monkeypatch.setattr(near_dedup, "sketches", one_bucket)
+    test_near_duplicates_equal_all_pairs(spark.createDataFrame(rows, "doc_id long, text string"))
+
+
 def test_repeated_words(docs):
     seen, expected = set(), {}
     for i, t in sorted(texts(docs).items()):
