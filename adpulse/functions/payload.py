@@ -25,11 +25,13 @@ def payload_fields(value: Column) -> Column:
     Null for a null value, bytes that are not UTF-8, empty or invalid JSON,
     duplicate keys, JSON that is not an object, and anything after the object.
     Spark's parser ignores what follows a complete value, so the payload is
-    parsed as the first element of an array whose second marks the end.
+    parsed as the first element of an array whose second marks the end. The
+    mark is the payload's own digest, which no payload can hold.
     """
     text = value.cast("string")
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"~end"]')))
-    return F.when(F.is_valid_utf8(text) & (F.try_variant_get(parsed, "$[1]", "string") == "~end"),
+    mark = F.md5(value)
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
+    return F.when(F.is_valid_utf8(text) & (F.try_variant_get(parsed, "$[1]", "string") == mark),
                   F.try_variant_get(parsed, "$[0]", "map<string,variant>"))
 
 

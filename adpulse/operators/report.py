@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.functions.timefmt import utc_day
+from adpulse.operators.counts import flatten_window
+from adpulse.sources.versioned import VersionedTable
 
 REPORT_COLUMNS = ["window_start", "window_end", "adId", "count", "time"]
 
 
 def stored_counts(report: DataFrame) -> DataFrame:
-    """The stored report flattened, one row per (window_start, adId): a key
-    a restart appended twice keeps its largest count."""
-    flat = report.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                         "adId", "count")
+    """The stored report, one row per (window_start, adId): a key a restart
+    appended twice keeps its largest count. The window may be a struct or, as
+    the report job writes it, two columns."""
+    flat = flatten_window(report) if "window" in report.columns else report
     g = flat.groupBy("window_start", "adId").agg(
         F.max_by(F.struct("count", "window_end"), "count").alias("_m"))
     return g.select("window_start", F.col("_m.window_end").alias("window_end"), "adId",
@@ -41,6 +43,13 @@ def upsert(stored: DataFrame, fresh: DataFrame) -> DataFrame:
                     F.lit("").alias("time"))
 
 
+def merge_into(table: VersionedTable, fresh: DataFrame) -> DataFrame:
+    """Replaces the stored report by itself with the ``fresh`` counts merged
+    in, partitioned by the window's UTC date."""
+    merged = upsert(stored_counts(table.read()), fresh)
+    return table.replace(merged.withColumn("window_date", utc_day(F.col("window_start"))), "window_date")
+
+
 def audit(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
     """Stored against recomputed counts over the time both cover: window
     starts from the first recomputed to the last stored one."""

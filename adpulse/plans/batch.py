@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from adpulse.config import DEFAULT_POLICY, Policy
 from adpulse.functions.timefmt import utc_day
-from adpulse.operators import attribution, counts, decode, dedup, encode
+from adpulse.operators import attribution, bursts, counts, decode, dedup, encode
 from adpulse.schemas import CLICK, IMPRESSION, JOINED_COLUMNS, PAIR_COLUMNS
 from adpulse.sources import tables
 
@@ -282,6 +282,12 @@ def click_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
                     F.col("_q")[2].alias("p99_ms"))
 
 
+def click_bursts_per_device(spark: SparkSession, folder: str) -> DataFrame:
+    """Devices and users that click one ad on five impressions or more within
+    ten seconds: a sign of fraud that deduplication per impression cannot see."""
+    return bursts.click_bursts(tables.read_table(spark, folder, tables.LANDED_JOINED_CLICKS))
+
+
 def top_ads_by_valid_clicks(spark: SparkSession, folder: str) -> DataFrame:
     """The ten ads with the most valid clicks per UTC day."""
     v = valid_clicks(spark, folder).filter(F.col("adId").isNotNull())

@@ -223,6 +223,18 @@ shown AS (SELECT impId, "timestamp", adId, row_number() OVER (PARTITION BY userI
 clicked AS (SELECT DISTINCT impId, impTimestamp FROM vclk)
 SELECT adId, exposure, count(*) AS impressions, count(c.impId) AS clicks, count(c.impId) / count(*) AS ctr
 FROM shown s LEFT JOIN clicked c ON s.impId = c.impId AND s."timestamp" = c.impTimestamp GROUP BY ALL"""
+CLICK_BURSTS_PER_DEVICE = """WITH actors AS (
+  SELECT 'device' AS actor_type, deviceId AS actor_id, adId, impId, "timestamp" AS t FROM landed_joined_clicks
+  WHERE deviceId <> '00000000-0000-0000-0000-000000000000'
+  UNION SELECT 'user', userId, adId, impId, "timestamp" FROM landed_joined_clicks WHERE userId IS NOT NULL),
+bursts AS (SELECT a.actor_type, a.actor_id, a.adId, a.t, count(DISTINCT b.impId) AS n, list(DISTINCT b.impId) AS ids
+  FROM (SELECT DISTINCT actor_type, actor_id, adId, t FROM actors) a JOIN actors b
+    ON a.actor_type = b.actor_type AND a.actor_id = b.actor_id AND a.adId IS NOT DISTINCT FROM b.adId
+   AND b.t >= a.t AND b.t < a.t + INTERVAL 10 SECOND
+  GROUP BY ALL HAVING count(DISTINCT b.impId) >= 5)
+SELECT actor_type, actor_id, adId, max(n) AS peak, len(list_distinct(flatten(list(ids)))) AS impressions,
+       min(t) AS first_burst
+FROM bursts GROUP BY ALL"""
 UNIQUE_CLICKERS_PER_AD_DAY = f"""WITH RECURSIVE {IMP}, {CLK}{_VALID}
 SELECT CAST("timestamp" AS DATE) AS day, adId, count(DISTINCT userId) AS users, count(*) AS clicks
 FROM vclk GROUP BY ALL"""
@@ -403,6 +415,7 @@ SELECT DISTINCT topic, "partition", "offset", value, status FROM (
 WHERE status <> 'ok'"""
 
 BY_JOB = {
+    "click_bursts_per_device": CLICK_BURSTS_PER_DEVICE,
     "ctr_by_exposure": CTR_BY_EXPOSURE,
     "quarantined_records": QUARANTINED_RECORDS,
     "ingest_impressions": INGEST_IMPRESSIONS,

@@ -12,16 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.config import DEFAULT_POLICY, ENRICH_QUERY, REPORT_QUERY, Policy, Topics, run_folder
-from adpulse.functions.timefmt import utc_day
 from adpulse.operators import decode, encode, offsets, report
-from adpulse.plans.audits import stored_report
 from adpulse.plans.batch import joined_clicks_per_ad_window
 from adpulse.schemas import CLICK, IMPRESSION, JOINED_CLICK, PAIR_COLUMNS, RecordSchema
 from adpulse.sources import tables
 from adpulse.sources.transport import FileTransport, table_stream
+from adpulse.sources.versioned import VersionedTable
 from adpulse.streaming import jobs
+from adpulse.streaming.enrichment_state import resumed_enrichment
 from adpulse.streaming.policy_state import valid_clicks_stream
 from adpulse.streaming.replay import await_all, end_of_input
+from adpulse.streaming.state import disk_state
 
 ONCE = {"availableNow": True}
 
@@ -70,7 +71,8 @@ def _valid_click_stage(spark: SparkSession, folder: str, root: str, policy: Poli
     valid = valid_clicks_stream(decode.decode_impressions(imps), decode.decode_clicks(clicks),
                                 policy.input_lateness, policy)
     enc = encode.encode_joined(valid, "iso")
-    q = out.publish(enc.select("key", "value"), Topics.JOINED_CLICK, f"{root}/checkpoint/valid", ONCE)
+    with disk_state(spark):
+        q = out.publish(enc.select("key", "value"), Topics.JOINED_CLICK, f"{root}/checkpoint/valid", ONCE)
     await_all([q])
     return out
 
@@ -93,7 +95,7 @@ def _count_stage(spark: SparkSession, topic_in: FileTransport, root: str, policy
             control.read_stream(spark, Topics.JOINED_CLICK))
 
     rep = jobs.start_report(jobs.window_report(joined(), policy), f"{root}/report", f"{root}/checkpoint/report", ONCE)
-    live = jobs.start_live(jobs.live_totals(decode.decode_joined(joined())), "valid_clicks_per_ad_live",
+    live = jobs.start_live(jobs.live_totals(topic_in.read_stream(spark, Topics.JOINED_CLICK)), "valid_clicks_per_ad_live",
                            f"{root}/checkpoint/live", "table", ONCE, f"{root}/live")
     await_all([rep, live])
     return f"{root}/report", f"{root}/live"
@@ -164,38 +166,42 @@ _REPORT_SCHEMA = "window_start timestamp, window_end timestamp, adId string, cou
 
 
 def resume_enrichment(spark: SparkSession, folder: str) -> DataFrame:
-    """Joined clicks the stopped enrichment job had not yet published.
-
-    The dedup and join state at the stop is the set of (impId, time) keys
-    among processed records; a pair was published before the stop exactly
-    when both its impression and its click keys were processed. The rest
-    are published now, with the fields the enrichment job gives them."""
+    """Restarts the enrichment job at the offsets its checkpoint had committed
+    and returns what the restarted run published: the joined clicks that the
+    stopped run had not."""
+    root = run_folder(spark, "resume_enrichment")
     stops = offsets.stop_points(tables.read_table(spark, folder, tables.OFFSET_COMMITS), ENRICH_QUERY)
+    logs = {tables.IMPRESSION_MESSAGES: decode.decode_impressions, tables.CLICK_MESSAGES: decode.decode_clicks}
+    new = [decoder(offsets.mark_processed(table_stream(spark, folder, t), stops).filter(~F.col("processed")))
+           for t, decoder in logs.items()]
+    past = [decoder(offsets.mark_processed(tables.read_table(spark, folder, t), stops).filter("processed"))
+            for t, decoder in logs.items()]
+    out = FileTransport(f"{root}/topics")
+    with disk_state(spark):
+        q = out.publish(resumed_enrichment(*new, *past).select("key", "value"), Topics.JOINED_CLICK,
+                        f"{root}/checkpoint", ONCE)
+    await_all([q])
+    return _published(spark, out, Topics.JOINED_CLICK)
 
-    def side(msgs: DataFrame, decoder) -> DataFrame:
-        m = offsets.mark_processed(msgs, stops)
-        d = decoder(m, keep=["processed"])
-        others = [c for c in d.columns if c not in ("impId", "timestamp", "processed")]
-        g = d.groupBy("impId", "timestamp").agg(F.min(F.struct(*others)).alias("_r"),
-                                                F.bool_or("processed").alias("seen"))
-        return g.select("impId", "timestamp", "seen", *[F.col("_r")[c].alias(c) for c in others])
 
-    imps = side(tables.impression_messages(spark, folder), decode.decode_impressions)
-    clicks = side(tables.click_messages(spark, folder), decode.decode_clicks)
-    i = imps.withColumnRenamed("timestamp", "impTimestamp").withColumnRenamed("seen", "_si")
-    c = clicks.withColumnRenamed("seen", "_sc")
-    pairs = i.join(c, "impId").filter(~(F.col("_si") & F.col("_sc")))
-    return encode.encode_joined(pairs.select(*PAIR_COLUMNS), "iso").select(*jobs.PUBLISHED_COLUMNS)
+def live_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliveries of each impression and click, counted as they arrive; the
+    latest count of each."""
+    root = run_folder(spark, "live_deliveries")
+    counts = jobs.live_deliveries(table_stream(spark, folder, tables.IMPRESSION_MESSAGES),
+                                  table_stream(spark, folder, tables.CLICK_MESSAGES))
+    with disk_state(spark):
+        q = jobs.start_live(counts, "deliveries_live", f"{root}/checkpoint", "table", ONCE, f"{root}/live")
+    await_all([q])
+    return jobs.latest_revisions(spark.read.parquet(f"{root}/live"), ["topic", "impId", "timestamp"])
 
 
 def upsert_window_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Merges recomputed window counts into the stored report and writes the
-    merged table as a new version (partitioned by the window's UTC date)."""
-    merged = report.upsert(stored_report(spark, folder), joined_clicks_per_ad_window(spark, folder))
-    path = f"{run_folder(spark, 'upsert_window_counts')}/report"
-    (merged.withColumn("window_date", utc_day(F.col("window_start")))
-     .write.partitionBy("window_date").parquet(path))
-    return spark.read.parquet(path).select(*report.REPORT_COLUMNS)
+    """Merges recomputed window counts into the stored report, in place. The
+    report of the folder is first taken over into a table that can be replaced."""
+    table = VersionedTable(spark, f"{run_folder(spark, 'upsert_window_counts')}/report")
+    table.replace(tables.read_table(spark, folder, tables.AD_WINDOW_COUNTS))
+    return report.merge_into(table, joined_clicks_per_ad_window(spark, folder)).select(*report.REPORT_COLUMNS)
 
 
 def join_fanout_stream(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:

@@ -15,6 +15,7 @@ CLICK_MESSAGES = "click_messages"
 JOINED_CLICK_MESSAGES = "joined_click_messages"
 AD_WINDOW_COUNTS = "ad_window_counts"
 OFFSET_COMMITS = "offset_commits"
+LANDED_JOINED_CLICKS = "landed_joined_clicks"
 
 MESSAGE_TABLES = (IMPRESSION_MESSAGES, CLICK_MESSAGES, JOINED_CLICK_MESSAGES)
 

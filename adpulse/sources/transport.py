@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from adpulse.operators.offsets import mark_processed
 from adpulse.schemas import MESSAGE_SCHEMA
 
 
@@ -51,6 +52,15 @@ class FileTransport:
     def read(self, spark: SparkSession, topic: str) -> DataFrame:
         return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path(topic))
 
+    def read_stream_from(self, spark: SparkSession, topic: str, stops: DataFrame) -> DataFrame:
+        """The topic's records at or above the offsets of ``stops`` (topic,
+        partition, stop_offset); a partition without one is read whole."""
+        return mark_processed(self.read_stream(spark, topic), stops).filter(~F.col("processed"))
+
+    def read_until(self, spark: SparkSession, topic: str, stops: DataFrame) -> DataFrame:
+        """The topic's records below the offsets of ``stops``."""
+        return mark_processed(self.read(spark, topic), stops).filter("processed")
+
     def publish(self, records: DataFrame, topic: str, checkpoint: str, trigger: dict | None = None):
         """Appends ``(key, value)`` rows of a stream to a topic, exactly once
         per checkpoint (the file sink commits each batch atomically)."""
@@ -85,6 +95,18 @@ class KafkaTransport:
             r = r.option(k, v)
         return r.load()
 
+    def read_stream_from(self, spark: SparkSession, topic: str, stops: DataFrame) -> DataFrame:
+        """See ``FileTransport``. Kafka wants an offset for every partition."""
+        return self.read_stream(spark, topic, starting_offsets(stops.filter(F.col("topic") == topic)))
+
+    def read_until(self, spark: SparkSession, topic: str, stops: DataFrame) -> DataFrame:
+        ends = starting_offsets(stops.filter(F.col("topic") == topic))
+        r = (spark.read.format("kafka").option("kafka.bootstrap.servers", self.bootstrap_servers)
+             .option("subscribe", topic).option("endingOffsets", json.dumps(ends)))
+        for k, v in self.options.items():
+            r = r.option(k, v)
+        return r.load()
+
     def publish(self, records: DataFrame, topic: str, checkpoint: str, trigger: dict | None = None):
         """At-least-once publication; a retried batch may be written twice."""
         w = _writer(as_records(records, topic).select("key", "value"), checkpoint, trigger).format("kafka")

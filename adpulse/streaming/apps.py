@@ -12,13 +12,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from adpulse.config import DEFAULT_POLICY, Policy, Topics
 from adpulse.operators import decode, encode
 from adpulse.streaming import jobs
-from adpulse.streaming.policy_state import BUCKETS, valid_clicks_stream
+from adpulse.streaming.enrichment_state import resumed_enrichment
+from adpulse.streaming.policy_state import valid_clicks_stream
+from adpulse.streaming.state import disk_state
 
 
 @dataclass
@@ -39,7 +41,6 @@ class StreamConfig:
     report_trigger: dict = field(default_factory=lambda: {"processingTime": "2 minutes"})
     live_sink: str = "table"
     valid_topic: str = Topics.JOINED_CLICK
-    state_buckets: int = BUCKETS
 
     def checkpoint(self, job: str) -> str:
         return f"{self.root.rstrip('/')}/checkpoint/{job}"
@@ -58,6 +59,29 @@ def run_enrichment(spark: SparkSession, cfg: StreamConfig, bounded: bool = True)
                             cfg.enrich_trigger)
 
 
+def resume_enrichment(spark: SparkSession, cfg: StreamConfig, stops: DataFrame) -> StreamingQuery:
+    """Enrichment after its checkpoint was lost: starts at the committed offsets
+    ``stops`` (topic, partition, stop_offset), with the state those records had
+    left behind, and publishes only what the stopped run had not. Run again with
+    the same config, it goes on from its own checkpoint."""
+    new = [cfg.source.read_stream_from(spark, t, stops) for t in (Topics.IMPRESSION, Topics.CLICK)]
+    past = [cfg.source.read_until(spark, t, stops) for t in (Topics.IMPRESSION, Topics.CLICK)]
+    joined = resumed_enrichment(decode.decode_impressions(new[0]), decode.decode_clicks(new[1]),
+                                decode.decode_impressions(past[0]), decode.decode_clicks(past[1]))
+    with disk_state(spark):
+        return cfg.sink.publish(joined.select("key", "value"), Topics.JOINED_CLICK, cfg.checkpoint("enrich-resumed"),
+                                cfg.enrich_trigger)
+
+
+def watch_deliveries(spark: SparkSession, cfg: StreamConfig) -> StreamingQuery:
+    """Live count of how often each impression and each click was delivered."""
+    counts = jobs.live_deliveries(cfg.source.read_stream(spark, Topics.IMPRESSION),
+                                  cfg.source.read_stream(spark, Topics.CLICK))
+    with disk_state(spark):
+        return jobs.start_live(counts, "deliveries_live", cfg.checkpoint("deliveries"), cfg.live_sink,
+                               cfg.enrich_trigger, cfg.live_path("deliveries"))
+
+
 def run_reporting(spark: SparkSession, cfg: StreamConfig, topic: str = Topics.JOINED_CLICK,
                   live: bool = True, drop_republished: bool = False) -> list[StreamingQuery]:
     """Joined clicks to the partitioned window table, plus a live view."""
@@ -77,14 +101,14 @@ def run_valid_clicks(spark: SparkSession, cfg: StreamConfig) -> list[StreamingQu
     per ad, each stage with its own checkpoint."""
     imps = decode.decode_impressions(cfg.source.read_stream(spark, Topics.IMPRESSION))
     clicks = decode.decode_clicks(cfg.source.read_stream(spark, Topics.CLICK))
-    valid = encode.encode_joined(valid_clicks_stream(imps, clicks, cfg.policy.input_lateness, cfg.policy,
-                                                     cfg.state_buckets), "iso")
-    publish = cfg.sink.publish(valid.select("key", "value"), cfg.valid_topic, cfg.checkpoint("valid"),
-                               cfg.enrich_trigger)
+    valid = encode.encode_joined(valid_clicks_stream(imps, clicks, cfg.policy.input_lateness, cfg.policy), "iso")
+    with disk_state(spark):
+        publish = cfg.sink.publish(valid.select("key", "value"), cfg.valid_topic, cfg.checkpoint("valid"),
+                                   cfg.enrich_trigger)
     # A valid click occurs once per (impId, click time); drop copies a retried
     # at-least-once publication may have written.
     report = run_reporting(spark, cfg, cfg.valid_topic, live=False, drop_republished=True)
-    totals = jobs.start_live(jobs.live_totals(decode.decode_joined(cfg.sink.read_stream(spark, cfg.valid_topic))),
+    totals = jobs.start_live(jobs.live_totals(cfg.sink.read_stream(spark, cfg.valid_topic)),
                              "valid_clicks_per_ad_live", cfg.checkpoint("valid-live"), cfg.live_sink,
                              cfg.enrich_trigger, cfg.live_path("valid_clicks_per_ad"))
     return [publish, *report, totals]

@@ -10,6 +10,8 @@
   view;
 * valid clicks (``adpulse.streaming.policy_state``) feeding the same report
   and a live running total per ad;
+* delivery counts (``live_deliveries``) of impressions and clicks, before any
+  deduplication;
 * landing (``start_landing``): validate, append decoded rows, quarantine the
   rest.
 
@@ -22,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.config import DEFAULT_POLICY, Policy
+from adpulse.config import DEFAULT_POLICY, Policy, Topics
 from adpulse.functions.timefmt import utc_day
 from adpulse.operators import counts, decode, encode
 from adpulse.schemas import IMPRESSION_ATTRS, OK, PAIR_COLUMNS, RecordSchema
@@ -80,6 +82,7 @@ def approx_dedup(imp_messages: DataFrame, click_messages: DataFrame, policy: Pol
     w = f"{int(policy.imp_valid_seconds * 1000)} milliseconds"
     imps = (decode.decode_impressions(imp_messages).withWatermark("timestamp", w)
             .dropDuplicatesWithinWatermark(["impId"]))
+    w = f"{int(policy.click_dedup_seconds * 1000)} milliseconds"
     clicks = (decode.decode_clicks(click_messages).withWatermark("timestamp", w)
               .dropDuplicatesWithinWatermark(["impId"]))
     i = imps.select(F.lit("impression").alias("kind"), "impId", *IMPRESSION_ATTRS,
@@ -154,10 +157,27 @@ def latest_revisions(changelog: DataFrame, keys: list[str]) -> DataFrame:
     return g.select(*keys, *[F.col("_r")[c].alias(c) for c in others])
 
 
-def live_totals(valid_joined: DataFrame) -> DataFrame:
+def live_totals(joined_messages: DataFrame, retry_window: str = "1 hour") -> DataFrame:
     """Running count of joined clicks per ad; rows without impId (control
-    records) are not clicks."""
-    return valid_joined.filter(F.col("impId").isNotNull()).groupBy("adId").agg(F.count(F.lit(1)).alias("count"))
+    records) are not clicks.
+
+    An at-least-once writer that retries publishes a click again soon after, so
+    each click is remembered for ``retry_window`` of broker time. Records
+    arrive in that order, so none is late however old its click is."""
+    arrived = joined_messages.withColumnRenamed("timestamp", "arrived").withWatermark("arrived", retry_window)
+    j = decode.decode_joined(arrived, keep=["arrived"]).filter(F.col("impId").isNotNull())
+    once = j.dropDuplicatesWithinWatermark(["impId", "impTimestamp", "timestamp"])
+    return once.groupBy("adId").agg(F.count(F.lit(1)).alias("count"))
+
+
+def live_deliveries(imp_messages: DataFrame, click_messages: DataFrame) -> DataFrame:
+    """How often each impression and each click was delivered so far, by topic,
+    impId and event time (null equals null), to see redeliveries as they come.
+    Update mode emits the groups that changed. No group is ever final, so all
+    are kept: start it inside ``adpulse.streaming.state.disk_state``."""
+    sides = [decode.decode_impressions(imp_messages).select(F.lit(Topics.IMPRESSION).alias("topic"), "impId", "timestamp"),
+             decode.decode_clicks(click_messages).select(F.lit(Topics.CLICK).alias("topic"), "impId", "timestamp")]
+    return decode.union_all(sides).groupBy("topic", "impId", "timestamp").agg(F.count(F.lit(1)).alias("count"))
 
 
 def start_landing(messages: DataFrame, schema: RecordSchema, table_path: str, quarantine_path: str,

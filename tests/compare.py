@@ -8,7 +8,8 @@ from collections import Counter
 
 import duckdb
 
-VIEWS = ("impression_messages", "click_messages", "joined_click_messages", "ad_window_counts", "offset_commits")
+VIEWS = ("impression_messages", "click_messages", "joined_click_messages", "ad_window_counts", "offset_commits",
+         "landed_joined_clicks")
 
 
 def duck_connection(folder: str, zone: str = "UTC") -> duckdb.DuckDBPyConnection:

@@ -23,6 +23,9 @@ CASES = [
     ('{"impId":"a","clickUrl":"u","timestamp":1.5}', "malformed"),
     ('{"impId":7,"clickUrl":"u","timestamp":1}', "malformed"),
     ('{"impId":"a","impId":"b","timestamp":1}', "malformed"),
+    ('{"impId":"a","timestamp":1},"~end"', "malformed"),
+    ('{"impId":"a","timestamp":1},"~end"] and more', "malformed"),
+    ('{"impId":"a","timestamp":1}]', "malformed"),
     ('{ "timestamp" : 1 ,  "impId" : "a" }', "ok"),
     ('{"impId":"a","clickUrl":null,"timestamp":1}', "ok"),
 ]

@@ -8,13 +8,14 @@ import tempfile
 from pyspark.sql import functions as F
 
 from adpulse.config import ENRICH_QUERY, Policy, Topics
-from adpulse.operators import decode, offsets
+from adpulse.operators import attribution, decode, dedup, encode, offsets
 from adpulse.plans import batch, streams
 from adpulse.sources import tables
 from adpulse.sources.transport import FileTransport
-from adpulse.streaming import jobs
+from adpulse.streaming import apps, jobs
 from adpulse.streaming.policy_state import valid_clicks_stream
 from adpulse.streaming.replay import await_all, end_of_input
+from adpulse.streaming.state import disk_state
 from helpers import T0_MS, click, imp, message, to_df
 
 KEYS = ["impId", "impTimestamp", "timestamp"]
@@ -51,8 +52,9 @@ def _replay(spark, files, policy):
     imps = decode.decode_impressions(src.filter(F.col("topic") == Topics.IMPRESSION))
     clicks = decode.decode_clicks(src.filter(F.col("topic") == Topics.CLICK))
     out = valid_clicks_stream(imps, clicks, "60 seconds", policy)
-    q = (out.writeStream.format("memory").queryName(f"v{abs(hash(root))}").outputMode("append")
-         .option("checkpointLocation", f"{root}/ck").trigger(availableNow=True).start())
+    with disk_state(spark):
+        q = (out.writeStream.format("memory").queryName(f"v{abs(hash(root))}").outputMode("append")
+             .option("checkpointLocation", f"{root}/ck").trigger(availableNow=True).start())
     await_all([q])
     return spark.table(f"v{abs(hash(root))}").collect()
 
@@ -92,8 +94,6 @@ def test_late_rows_in_window_report(spark):
 def test_resume_enrichment_completes_the_stopped_run(spark, sf001):
     resumed = streams.resume_enrichment(spark, sf001)
     stops = offsets.stop_points(tables.read_table(spark, sf001, tables.OFFSET_COMMITS), ENRICH_QUERY)
-    from adpulse.operators import attribution, dedup
-
     def processed(msgs):
         return offsets.mark_processed(msgs, stops).filter("processed").drop("processed")
 
@@ -185,10 +185,104 @@ def test_valid_clicks_over_many_micro_batches(spark, sf001):
     imps = decode.decode_impressions(src.filter(F.col("topic") == Topics.IMPRESSION))
     clicks = decode.decode_clicks(src.filter(F.col("topic") == Topics.CLICK))
     name = f"slices{abs(hash(root))}"
-    q = (valid_clicks_stream(imps, clicks, "60 seconds").writeStream.format("memory").queryName(name)
-         .outputMode("append").option("checkpointLocation", f"{root}/ck").trigger(availableNow=True).start())
+    with disk_state(spark):
+        q = (valid_clicks_stream(imps, clicks, "60 seconds").writeStream.format("memory").queryName(name)
+             .outputMode("append").option("checkpointLocation", f"{root}/ck").trigger(availableNow=True).start())
     await_all([q])
     assert len(q.recentProgress) > 3
     got = spark.table(name).select(*KEYS)
     want = batch.valid_clicks(spark, sf001).select(*KEYS)
     assert same(got, want)
+
+
+ONCE = {"availableNow": True}
+
+
+def _config(root, **kw):
+    return apps.StreamConfig(source=FileTransport(f"{root}/in"), sink=FileTransport(f"{root}/out"), root=root,
+                             enrich_trigger=ONCE, report_trigger=ONCE, **kw)
+
+
+def test_live_deliveries_over_several_batches(spark, sf001):
+    cfg = _config(tempfile.mkdtemp(prefix="adpulse-deliveries-"))
+    for part in range(3):  # the job runs again, from its checkpoint, as more arrives
+        for name, topic in ((tables.IMPRESSION_MESSAGES, Topics.IMPRESSION), (tables.CLICK_MESSAGES, Topics.CLICK)):
+            cfg.source.append(tables.read_table(spark, sf001, name).filter(F.col("offset") % 3 == part), topic)
+        await_all([apps.watch_deliveries(spark, cfg)])
+    changes = spark.read.parquet(cfg.live_path("deliveries"))
+    assert changes.select("batch_id").distinct().count() >= 3
+    keys = ["topic", "impId", "timestamp"]
+    want = (batch.impression_deliveries(spark, sf001).withColumn("topic", F.lit(Topics.IMPRESSION))
+            .unionByName(batch.click_deliveries(spark, sf001).withColumn("topic", F.lit(Topics.CLICK))))
+    assert same(jobs.latest_revisions(changes, keys), want.select(*keys, "count"))
+    # A batch reports only what changed in it.
+    assert changes.groupBy(*keys, "count").agg(F.count("*").alias("batches")).filter("batches > 1").isEmpty()
+
+
+def test_live_deliveries_query(spark, sf001):
+    live = streams.live_deliveries(spark, sf001).drop("topic")
+    assert same(live, batch.impression_deliveries(spark, sf001).unionAll(batch.click_deliveries(spark, sf001)))
+
+
+def test_resumed_enrichment_stops_and_restarts(spark, sf001):
+    """Resumed from an offset log, stopped, and restarted from its own
+    checkpoint, the job has published each missing pair once."""
+    cfg = _config(tempfile.mkdtemp(prefix="adpulse-resumed-"))
+    stops = offsets.stop_points(tables.read_table(spark, sf001, tables.OFFSET_COMMITS), ENRICH_QUERY)
+    logs = ((tables.impression_messages(spark, sf001), Topics.IMPRESSION), (tables.click_messages(spark, sf001), Topics.CLICK))
+    for messages, topic in logs:
+        cfg.source.append(messages.filter("partition < 6"), topic)
+    await_all([apps.resume_enrichment(spark, cfg, stops)])
+    half = cfg.sink.read(spark, Topics.JOINED_CLICK).count()
+    # What comes later is new, whatever its offset: here, of partitions never seen.
+    for messages, topic in logs:
+        cfg.source.append(messages.filter("partition >= 6").withColumn("partition", F.col("partition") + 100), topic)
+    await_all([apps.resume_enrichment(spark, cfg, stops)])
+    published = decode.decode_joined(cfg.sink.read(spark, Topics.JOINED_CLICK)).select(*KEYS)
+    assert 0 < half < published.count()
+    past = [d(offsets.mark_processed(m.filter("partition < 6"), stops).filter("processed"))
+            for (m, _), d in zip(logs, (decode.decode_impressions, decode.decode_clicks), strict=True)]
+    before = attribution.join_clicks(*map(dedup.drop_redeliveries, past)).select(*KEYS)
+    assert same(published, batch.join_clicks_exact(spark, sf001).select(*KEYS).exceptAll(before))
+
+
+def test_valid_clicks_restart_with_other_partitions(spark, sf001):
+    """Stopped halfway and restarted with another number of shuffle
+    partitions, the job still finds the state of every impId."""
+    cfg = _config(tempfile.mkdtemp(prefix="adpulse-restart-"))
+    logs = ((tables.impression_messages(spark, sf001), Topics.IMPRESSION), (tables.click_messages(spark, sf001), Topics.CLICK))
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    # All impressions first: their clicks must find them in the restored state.
+    cfg.source.append(logs[0][0], Topics.IMPRESSION)
+    cfg.source.append(logs[1][0].limit(0), Topics.CLICK)
+    imps, clicks = (cfg.source.read_stream(spark, t) for t in (Topics.IMPRESSION, Topics.CLICK))
+    valid = valid_clicks_stream(decode.decode_impressions(imps), decode.decode_clicks(clicks), "5 days")
+    out = encode.encode_joined(valid, "iso").select("key", "value")
+
+    def run():
+        with disk_state(spark):
+            await_all([cfg.sink.publish(out, Topics.JOINED_CLICK, cfg.checkpoint("valid"), ONCE)])
+
+    run()
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "7")
+        cfg.source.append(logs[1][0], Topics.CLICK)
+        end_of_input(spark, cfg.source.path(Topics.IMPRESSION), Topics.IMPRESSION)
+        run()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    got = decode.decode_joined(cfg.sink.read(spark, Topics.JOINED_CLICK)).select(*KEYS)
+    assert same(got, batch.valid_clicks(spark, sf001).select(*KEYS))
+
+
+def test_live_total_counts_a_retried_publication_once(spark):
+    root = tempfile.mkdtemp(prefix="adpulse-retry-")
+    topic = FileTransport(f"{root}/in")
+    click_of = lambda n: {"impId": f"i{n}", "adId": "A", "impTimestamp": T0_MS, "timestamp": T0_MS + n}
+    for offset, n in enumerate([1, 2, 1, 3, 3]):  # one file and micro-batch each; clicks 1 and 3 are sent twice
+        row = message(Topics.JOINED_CLICK, click_of(n), offset=offset, broker_ms=T0_MS + 1000 * offset)
+        topic.append(to_df(spark, [row]).coalesce(1), Topics.JOINED_CLICK)
+    live = jobs.live_totals(topic.read_stream(spark, Topics.JOINED_CLICK, max_files_per_trigger=1))
+    await_all([jobs.start_live(live, "totals", f"{root}/ck", "table", ONCE, f"{root}/live")])
+    rows = jobs.latest_revisions(spark.read.parquet(f"{root}/live"), ["adId"]).collect()
+    assert [(r["adId"], r["count"]) for r in rows] == [("A", 3)]
