@@ -81,9 +81,9 @@ def keep_spaced(pairs: DataFrame, key: str, time_col: str, window_seconds: float
     return _keep_spaced_scan(pairs, key, time_col, window_seconds, flag_col)
 
 
-def _keep_spaced_scan(pairs: DataFrame, key: str, time_col: str, window_seconds: float,
-                      flag_col: str | None) -> DataFrame:
-    w_micros = seconds_to_micros(window_seconds)
+def _clusters(pairs: DataFrame, key: str, time_col: str, w_micros: int) -> DataFrame:
+    """(key, _cluster, _rows): each key's times cut at gaps of at least W, the
+    rows of a cluster sorted by time."""
     payload = [c for c in pairs.columns if c not in (key, time_col)]
     w = Window.partitionBy(key).orderBy(time_col)
     clustered = (pairs
@@ -92,7 +92,14 @@ def _keep_spaced_scan(pairs: DataFrame, key: str, time_col: str, window_seconds:
                  .withColumn("_start", F.when(F.col("_gap").isNull() | (F.col("_gap") >= w_micros), F.col("_t")))
                  .withColumn("_cluster", F.max("_start").over(w.rowsBetween(Window.unboundedPreceding, 0))))
     row = F.struct(F.col("_t"), F.col(time_col), *[F.col(c) for c in payload])
-    grouped = clustered.groupBy(key, "_cluster").agg(F.array_sort(F.collect_list(row)).alias("_rows"))
+    return clustered.groupBy(key, "_cluster").agg(F.array_sort(F.collect_list(row)).alias("_rows"))
+
+
+def _keep_spaced_scan(pairs: DataFrame, key: str, time_col: str, window_seconds: float,
+                      flag_col: str | None) -> DataFrame:
+    w_micros = seconds_to_micros(window_seconds)
+    payload = [c for c in pairs.columns if c not in (key, time_col)]
+    grouped = _clusters(pairs, key, time_col, w_micros)
     if flag_col is None:
         kept = grouped.select(key, F.explode(_kept_times(F.col("_rows"), w_micros)).alias("_r"))
         return kept.select(key, *[F.col("_r")[c].alias(c) for c in [time_col, *payload]])
@@ -102,6 +109,36 @@ def _keep_spaced_scan(pairs: DataFrame, key: str, time_col: str, window_seconds:
                           F.array_contains("_kept", F.col("_r")["_t"]).alias(flag_col))
 
 
+def spacing_flags(pairs: DataFrame, key: str, time_col: str, windows: list[float],
+                  hot_threshold: int = HOT_KEY_EVENTS) -> DataFrame:
+    """``pairs`` (see ``keep_spaced``) with ``kept``: an array that tells for
+    each of ``windows`` whether the policy rule keeps the row.
+
+    Each key's times are sorted and gathered once, cut at the widest window,
+    and every window is followed over them. Batch only.
+    """
+    from adpulse.operators.hot_keys import keep_spaced_split
+    widths = [seconds_to_micros(w) for w in windows]
+    t = F.unix_micros(F.col(time_col))
+    stats = (pairs.groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("n"), F.min(t).alias("lo"), F.max(t).alias("hi"))
+             .filter(F.col("n") > hot_threshold))
+    is_hot = F.col(key) == F.col("_k")
+    marked = _clusters(pairs.join(stats, is_hot, "left_anti"), key, time_col, max(widths))
+    for n, w in enumerate(widths):
+        marked = marked.withColumn(f"_kept{n}", _kept_times(F.col("_rows"), w)["_t"])
+    flags = [F.array_contains(F.col(f"_kept{n}"), F.col("_r._t")) for n in range(len(widths))]
+    marked = marked.withColumn("_r", F.explode("_rows"))
+    rest = [c for c in pairs.columns if c != key]
+    normal = marked.select(key, *[F.col("_r")[c].alias(c) for c in rest], F.array(*flags).alias("kept"))
+    hot = pairs.join(stats, is_hot, "left_semi").withColumn("_t", t)
+    times = hot.select(F.col(key).alias("_k"), "_t")
+    for n, w in enumerate(widths):
+        marks = keep_spaced_split(times, stats, w).toDF("_k", "_m", f"_kept{n}")
+        hot = hot.join(marks, is_hot & (F.col("_t") == F.col("_m"))).drop("_k", "_m")
+    flags = F.array(*[F.col(f"_kept{n}") for n in range(len(widths))])
+    return normal.unionByName(hot.select(key, *rest, flags.alias("kept")))
+
+
 def _keep_spaced_with_hot_keys(pairs: DataFrame, key: str, time_col: str, window_seconds: float,
                                flag_col: str | None, hot_threshold: int) -> DataFrame:
     from adpulse.operators.hot_keys import keep_spaced_split

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.config import ENRICH_QUERY
-from adpulse.operators import decode, offsets, quality, report
+from adpulse.config import ENRICH_QUERY, Topics
+from adpulse.operators import decode, offsets, quality, reconcile, report
 from adpulse.plans.batch import joined_clicks_per_ad_window
 from adpulse.schemas import IMPRESSION
 from adpulse.sources import tables
@@ -92,6 +92,14 @@ def audit_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     return report.audit(stored_report(spark, folder), joined_clicks_per_ad_window(spark, folder))
 
 
+def audit_enrichment(spark: SparkSession, folder: str) -> DataFrame:
+    """Joined clicks never published, published more than once, or without a
+    source."""
+    published = quality.ok_records(tables.joined_click_messages(spark, folder), Topics.JOINED_CLICK)
+    return reconcile.audit_joined(decode.decode_impressions(tables.impression_messages(spark, folder)),
+                                  decode.decode_clicks(tables.click_messages(spark, folder)), published)
+
+
 def daily_ad_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The stored report rolled up to clicks per ad and UTC day."""
     return report.daily_totals(stored_report(spark, folder))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from adpulse.config import DEFAULT_POLICY, Policy
 from adpulse.functions.timefmt import utc_day
-from adpulse.operators import attribution, bursts, counts, decode, dedup, encode
+from adpulse.operators import attribution, bursts, counts, decode, dedup, encode, policies
 from adpulse.schemas import CLICK, IMPRESSION, JOINED_COLUMNS, PAIR_COLUMNS
 from adpulse.sources import tables
 
@@ -282,6 +282,23 @@ def click_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
                     F.col("_q")[2].alias("p99_ms"))
 
 
+def compare_policies(spark: SparkSession, folder: str, current: tuple[int, int] = (60, 60),
+                     candidates: list[tuple[int, int]] | None = None) -> DataFrame:
+    """Valid clicks per ad if the validity windows were changed, against the
+    current ones. By default both windows are tried with 30, 60 and 300 s."""
+    every = [(a, b) for a in (30, 60, 300) for b in (30, 60, 300)]
+    return policies.compare_policies(decode_impressions(spark, folder), decode_clicks(spark, folder), candidates or every, current)
+
+
+def hourly_valid_clicks_per_ad(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid clicks per ad and hour for billing: the first report's count, the
+    final one, and the correction that late records make due."""
+    imps, clicks = (decoder(read(spark, folder).withColumnRenamed("timestamp", "arrived"), keep=["arrived"])
+                    for decoder, read in ((decode.decode_impressions, tables.impression_messages),
+                                          (decode.decode_clicks, tables.click_messages)))
+    return policies.hourly_corrections(imps, clicks)
+
+
 def click_bursts_per_device(spark: SparkSession, folder: str) -> DataFrame:
     """Devices and users that click one ad on five impressions or more within
     ten seconds: a sign of fraud that deduplication per impression cannot see."""

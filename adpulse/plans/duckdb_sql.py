@@ -118,36 +118,41 @@ pairs_x AS (
   FROM imp_x i JOIN clk_x c ON i.impId = c.impId
 )"""
 
-_VALID = f""",
-imp_p AS (
+
+def _valid(tag: str = "", imp: str = "imp", clk: str = "clk", imp_s: int = 60, click_s: int = 60) -> str:
+    """The validity rules over two decoded topics; ``tag`` ends all names."""
+    return f""",
+imp_p{tag} AS (
   SELECT impId, {_ATTRS}, "timestamp", epoch_us("timestamp") AS us FROM (
     SELECT *, row_number() OVER (PARTITION BY impId, "timestamp" ORDER BY {_ATTR_ORDER}) AS rn
-    FROM imp WHERE impId IS NOT NULL AND "timestamp" IS NOT NULL) WHERE rn = 1
+    FROM {imp} WHERE impId IS NOT NULL AND "timestamp" IS NOT NULL) WHERE rn = 1
 ),
-clk_p AS (
+clk_p{tag} AS (
   SELECT impId, clickUrl, "timestamp", epoch_us("timestamp") AS us, n AS "rows" FROM (
     SELECT *, row_number() OVER (PARTITION BY impId, "timestamp" ORDER BY clickUrl ASC NULLS FIRST) AS rn,
            count(*) OVER (PARTITION BY impId, "timestamp") AS n
-    FROM clk WHERE impId IS NOT NULL AND "timestamp" IS NOT NULL) WHERE rn = 1
+    FROM {clk} WHERE impId IS NOT NULL AND "timestamp" IS NOT NULL) WHERE rn = 1
 ),
-{_policy("imp_kept", "imp_p", 60_000_000)},
-{_policy("clk_kept", "clk_p", 60_000_000)},
-vimp AS (SELECT p.* FROM imp_p p JOIN (SELECT DISTINCT * FROM imp_kept) k USING (impId, us)),
-vclk_dedup AS (SELECT p.* FROM clk_p p JOIN (SELECT DISTINCT * FROM clk_kept) k USING (impId, us)),
-vclk AS (
+{_policy("imp_kept" + tag, "imp_p" + tag, imp_s * 1_000_000)},
+{_policy("clk_kept" + tag, "clk_p" + tag, click_s * 1_000_000)},
+vimp{tag} AS (SELECT p.* FROM imp_p{tag} p JOIN (SELECT DISTINCT * FROM imp_kept{tag}) k USING (impId, us)),
+vclk_dedup{tag} AS (SELECT p.* FROM clk_p{tag} p JOIN (SELECT DISTINCT * FROM clk_kept{tag}) k USING (impId, us)),
+vclk{tag} AS (
   SELECT c.impId, {', '.join('i.' + a for a in _ATTRS.split(', '))}, i."timestamp" AS impTimestamp,
          c.clickUrl, c."timestamp"
-  FROM vclk_dedup c JOIN vimp i ON i.impId = c.impId AND i.us <= c.us AND c.us < i.us + 60000000
+  FROM vclk_dedup{tag} c JOIN vimp{tag} i ON i.impId = c.impId AND i.us <= c.us AND c.us < i.us + {imp_s * 1_000_000}
 ),
-outcomes AS (
+outcomes{tag} AS (
   SELECT c.impId, c."timestamp", c."rows",
-    CASE WHEN EXISTS (SELECT 1 FROM vclk v WHERE v.impId = c.impId AND v."timestamp" = c."timestamp") THEN 'valid'
-         WHEN NOT EXISTS (SELECT 1 FROM vimp i WHERE i.impId = c.impId) THEN 'no_impression'
-         WHEN NOT EXISTS (SELECT 1 FROM vclk_dedup d WHERE d.impId = c.impId AND d.us = c.us) THEN 'suppressed'
+    CASE WHEN EXISTS (SELECT 1 FROM vclk{tag} v WHERE v.impId = c.impId AND v."timestamp" = c."timestamp") THEN 'valid'
+         WHEN NOT EXISTS (SELECT 1 FROM vimp{tag} i WHERE i.impId = c.impId) THEN 'no_impression'
+         WHEN NOT EXISTS (SELECT 1 FROM vclk_dedup{tag} d WHERE d.impId = c.impId AND d.us = c.us) THEN 'suppressed'
          ELSE 'outside_window' END AS outcome
-  FROM clk_p c
+  FROM clk_p{tag} c
 )"""
 
+
+_VALID = _valid()
 _WIN = "time_bucket(INTERVAL 2 MINUTE, {t})"
 
 DECODE_IMPRESSIONS = f"WITH {IMP}\nSELECT impId, {_ATTRS}, \"timestamp\" FROM imp"
@@ -223,6 +228,40 @@ shown AS (SELECT impId, "timestamp", adId, row_number() OVER (PARTITION BY userI
 clicked AS (SELECT DISTINCT impId, impTimestamp FROM vclk)
 SELECT adId, exposure, count(*) AS impressions, count(c.impId) AS clicks, count(c.impId) / count(*) AS ctr
 FROM shown s LEFT JOIN clicked c ON s.impId = c.impId AND s."timestamp" = c.impTimestamp GROUP BY ALL"""
+_POLICIES = [(a, b) for a in (30, 60, 300) for b in (30, 60, 300)]
+COMPARE_POLICIES = f"""WITH RECURSIVE {IMP}, {CLK}{''.join(_valid(f'_{a}_{b}', imp_s=a, click_s=b) for a, b in _POLICIES)},
+n AS ({' UNION ALL '.join(f'SELECT {a} AS imp_valid_s, {b} AS click_dedup_s, adId FROM vclk_{a}_{b}' for a, b in _POLICIES)}),
+every AS (SELECT p.imp_valid_s, p.click_dedup_s, a.adId FROM (SELECT DISTINCT adId FROM n) a,
+          (VALUES {', '.join(map(str, _POLICIES))}) p(imp_valid_s, click_dedup_s)),
+per AS (SELECT imp_valid_s, click_dedup_s, adId, count(*) AS n FROM n GROUP BY ALL)
+SELECT e.imp_valid_s, e.click_dedup_s, e.adId, COALESCE(p.n, 0) AS clicks, COALESCE(p.n, 0) - COALESCE(c.n, 0) AS change
+FROM every e
+LEFT JOIN per p ON p.imp_valid_s = e.imp_valid_s AND p.click_dedup_s = e.click_dedup_s AND p.adId IS NOT DISTINCT FROM e.adId
+LEFT JOIN per c ON c.imp_valid_s = 60 AND c.click_dedup_s = 60 AND c.adId IS NOT DISTINCT FROM e.adId"""
+
+# What each hour's first report saw: every record that had arrived, under an id of that hour's own.
+_SEEN = """{name} AS (SELECT x.* REPLACE (x.impId || '#' || epoch(h.hour)::BIGINT AS impId) FROM {src} x JOIN hours h
+  ON x."timestamp" < h.hour + INTERVAL 1 HOUR AND x.broker_time <= h.hour + INTERVAL 3720 SECOND)"""
+HOURLY_VALID_CLICKS_PER_AD = f"""WITH RECURSIVE {IMP}, {CLK}{_VALID},
+hours AS (SELECT DISTINCT time_bucket(INTERVAL 1 HOUR, "timestamp") AS hour FROM clk WHERE "timestamp" IS NOT NULL),
+{_SEEN.format(name='imp_then', src='imp')}, {_SEEN.format(name='clk_then', src='clk')}{_valid('_then', 'imp_then', 'clk_then')},
+both_times AS (
+  SELECT time_bucket(INTERVAL 1 HOUR, "timestamp") AS hour, adId, 0 AS first, 1 AS last FROM vclk
+  UNION ALL SELECT time_bucket(INTERVAL 1 HOUR, "timestamp"), adId, 1, 0 FROM vclk_then
+  WHERE string_split(impId, '#')[-1]::BIGINT = epoch(time_bucket(INTERVAL 1 HOUR, "timestamp"))::BIGINT)
+SELECT hour, adId, sum(first)::BIGINT AS first_clicks, sum(last)::BIGINT AS clicks,
+       (sum(last) - sum(first))::BIGINT AS correction FROM both_times GROUP BY ALL"""
+
+AUDIT_ENRICHMENT = f"""WITH {IMP}, {CLK}, {JCK}{_DEDUP},
+due AS (SELECT DISTINCT impId, impTimestamp, "timestamp", 1 AS due FROM pairs_x
+        WHERE impTimestamp IS NOT NULL AND "timestamp" IS NOT NULL),
+found AS (SELECT impId, impTimestamp, "timestamp", count(*) AS n FROM (
+  SELECT DISTINCT "partition", "offset", impId, impTimestamp, "timestamp" FROM jck WHERE status = 'ok') GROUP BY ALL)
+SELECT impId, impTimestamp, "timestamp",
+       CASE WHEN due IS NULL THEN 'unexpected' WHEN n IS NULL THEN 'missing' ELSE 'repeated' END AS status,
+       COALESCE(n, 0) AS published
+FROM due FULL OUTER JOIN found USING (impId, impTimestamp, "timestamp") WHERE due IS NULL OR n IS DISTINCT FROM 1"""
+
 CLICK_BURSTS_PER_DEVICE = """WITH actors AS (
   SELECT 'device' AS actor_type, deviceId AS actor_id, adId, impId, "timestamp" AS t FROM landed_joined_clicks
   WHERE deviceId <> '00000000-0000-0000-0000-000000000000'
@@ -415,6 +454,9 @@ SELECT DISTINCT topic, "partition", "offset", value, status FROM (
 WHERE status <> 'ok'"""
 
 BY_JOB = {
+    "compare_policies": COMPARE_POLICIES,
+    "hourly_valid_clicks_per_ad": HOURLY_VALID_CLICKS_PER_AD,
+    "audit_enrichment": AUDIT_ENRICHMENT,
     "click_bursts_per_device": CLICK_BURSTS_PER_DEVICE,
     "ctr_by_exposure": CTR_BY_EXPOSURE,
     "quarantined_records": QUARANTINED_RECORDS,

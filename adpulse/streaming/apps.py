@@ -19,6 +19,7 @@ from adpulse.config import DEFAULT_POLICY, Policy, Topics
 from adpulse.operators import decode, encode
 from adpulse.streaming import jobs
 from adpulse.streaming.enrichment_state import resumed_enrichment
+from adpulse.streaming.latency import start_timed_counts
 from adpulse.streaming.policy_state import valid_clicks_stream
 from adpulse.streaming.state import disk_state
 
@@ -73,6 +74,18 @@ def resume_enrichment(spark: SparkSession, cfg: StreamConfig, stops: DataFrame)
                                 cfg.enrich_trigger)
 
 
+def run_timed_counts(spark: SparkSession, cfg: StreamConfig) -> StreamingQuery:
+    """Counts valid clicks per ad and measures how long each took from its broker
+    time to the count; ``adpulse.streaming.latency.latency_report`` reads
+    ``<root>/latency``. The rules decide a click once no earlier event can still
+    arrive, so the delay holds the input lateness of the policy."""
+    clicks = cfg.source.read_stream(spark, Topics.CLICK).withColumnRenamed("timestamp", "sent")
+    valid = valid_clicks_stream(decode.decode_impressions(cfg.source.read_stream(spark, Topics.IMPRESSION)),
+                                decode.decode_clicks(clicks, keep=["sent"]), cfg.policy.input_lateness, cfg.policy)
+    with disk_state(spark):
+        return start_timed_counts(valid, f"{cfg.root.rstrip('/')}/latency", cfg.checkpoint("latency"), cfg.enrich_trigger)
+
+
 def watch_deliveries(spark: SparkSession, cfg: StreamConfig) -> StreamingQuery:
     """Live count of how often each impression and each click was delivered."""
     counts = jobs.live_deliveries(cfg.source.read_stream(spark, Topics.IMPRESSION),

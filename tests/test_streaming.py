@@ -286,3 +286,17 @@ def test_live_total_counts_a_retried_publication_once(spark):
     await_all([jobs.start_live(live, "totals", f"{root}/ck", "table", ONCE, f"{root}/live")])
     rows = jobs.latest_revisions(spark.read.parquet(f"{root}/live"), ["adId"]).collect()
     assert [(r["adId"], r["count"]) for r in rows] == [("A", 3)]
+
+
+def test_latency_of_the_live_count(spark):
+    """Two made-up clicks, sent at known times."""
+    from adpulse.streaming.latency import latency_report
+    cfg = _config(tempfile.mkdtemp(prefix="adpulse-latency-"))
+    for topic, rows in ((Topics.IMPRESSION, [imp("a", 0, "A", 0), imp("b", 0, "B", 1)]), (Topics.CLICK, [click("a", 5, 0), click("b", 6, 1)])):
+        cfg.source.append(to_df(spark, rows).withColumn("timestamp", F.current_timestamp() - F.expr("INTERVAL 1 HOUR")), topic)
+    end_of_input(spark, cfg.source.path(Topics.IMPRESSION), Topics.IMPRESSION)
+    await_all([apps.run_timed_counts(spark, cfg)])
+    rows = {r.adId: r for r in latency_report(spark, f"{cfg.root}/latency", 500).collect()}
+    assert {a: (r.clicks, r.on_time_share) for a, r in rows.items()} == {"A": (1, 0.0), "B": (1, 0.0)}
+    assert all(3_600_000 <= r.p50_ms <= r.max_ms < 3_900_000 for r in rows.values())
+    assert {r.on_time_share for r in latency_report(spark, f"{cfg.root}/latency", 4_000_000).collect()} == {1.0}
