@@ -4,8 +4,8 @@ One permutation hashing gives each document one minimum per bin in a single
 pass; empty bins borrow from full ones (optimal densification). Bands of the
 signature are buckets, and in a bucket every document is first compared with two
 centres, which settles groups of edited copies. Documents that this leaves apart
-become centres in turn, until every two of a bucket are in one group, compared,
-or known to be too far apart. Links are confirmed on the full shingle sets.
+are compared if they share one of their rarest shingles, as any two that are
+alike enough do. Links are confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
@@ -40,7 +40,7 @@ class Shingler:
         """The sorted distinct hashes of each text, end to end, and their
         bounds. A text with fewer words than a shingle has one, of them all."""
         starts, ends, words_of = word_bounds(data, bounds, self.space)
-        words = self.spans.of(self.spans.prefix(self.values[data]), starts, ends)
+        words = self.spans.of_words(self.values[data], starts, ends)
         n = np.diff(words_of)
         count = np.where(n > 0, np.maximum(n - SHINGLE_WORDS + 1, 1), 0)
         first = ragged(words_of[:-1], count)
@@ -151,42 +151,63 @@ def compared(docs: DataFrame, pairs: DataFrame) -> DataFrame:
             .select("a", "b", "common", (F.col("both") - F.col("common")).alias("total")))
 
 
+def rare_shingles(docs: DataFrame, percent: int) -> DataFrame:
+    """shingle, doc_id, n, place, early: the rarest shingles of each document,
+    as many as it takes for any two that are ``percent`` % alike to share one.
+
+    Sets that overlap enough must meet early in any common order of their
+    elements: the larger one within all but ``percent`` % of its places, the
+    smaller one sooner (``early``). The order is by how many documents hold a
+    shingle, so edited places come first, and what a whole family shares last.
+    A shingle of one document takes a place, but can meet nothing."""
+    sets = stored(shingle_sets(docs), "near-shingles")
+    each = sets.select("doc_id", F.size("shingles").cast("long").alias("n"), F.explode("shingles").alias("shingle"))
+    held = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
+    ordered = each.join(held, "shingle").groupBy("doc_id", "n").agg(F.array_sort(F.collect_list(F.struct("held", "shingle"))).alias("shared"))
+    places = ordered.select("doc_id", "n", (F.col("n") - F.size("shared") + 1).alias("first"), F.posexplode("shared").alias("at", "x"))
+    return (places.select("x.shingle", "doc_id", "n", (F.col("first") + F.col("at")).alias("place"))
+            .where(f"place <= n - ({percent} * n + 99) div 100 + 1")
+            .withColumn("early", F.expr(f"place <= n - ({2 * percent} * n + {99 + percent}) div {100 + percent} + 1")))
+
+
 def linked_groups(docs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """node and component of all documents linked with another of their buckets.
 
-    A bucket is done when each member is in the group of its top centre or has
-    been a centre itself, compared with all members outside its own group.
-    Distances between sets obey the triangle inequality, so two members whose
-    likeness to the top centre differs too much need no comparison."""
+    The centres settle most buckets. In the others, documents are compared if
+    they share one of their rarest shingles, first with one document for each
+    such shingle, then whatever is still in different groups. Documents that are
+    alike but not enough seldom share one, so a family of them costs no pairs."""
     members = stored(buckets(classes), "near-buckets")
-    scores = stored(compared(docs, stored(candidate_pairs(members, percent), "near-pairs")), "near-scores")
     alike = F.expr(f"100 * common >= {percent} * total")
-    links = scores.where(alike).select("a", "b")
-    to_top = scores.select(F.col("a").alias("top_id"), F.col("b").alias("doc_id"), (F.col("common") / F.col("total")).alias("likeness")).distinct()
-    is_top = F.col("doc_id") == F.col("top_id")
-    rows = (members.select("band", "doc_id", "n_shingles", F.col("top.doc_id").alias("top_id"), F.col("least.doc_id").alias("least_id"))
-            .join(to_top, ["top_id", "doc_id"], "left")
-            .select("band", "doc_id", "n_shingles", "top_id", F.when(is_top, 1.0).otherwise(F.col("likeness")).alias("likeness"),
-                    (is_top | (F.col("doc_id") == F.col("least_id"))).alias("done")))
-    count = 2
-    while True:
-        groups = stored(connected_components(links), "near-groups")
-        rows = (rows.join(groups.toDF("doc_id", "group"), "doc_id", "left").join(groups.toDF("top_id", "top_group"), "top_id", "left")
-                .withColumns({"group": F.coalesce("group", "doc_id"), "top_group": F.coalesce("top_group", "top_id")}))
-        rows = stored(rows, "near-buckets")
-        order = Window.partitionBy("band").orderBy("doc_id")
-        chosen = stored(rows.where("NOT done AND group != top_group").withColumn("place", F.row_number().over(order)).where(F.col("place") <= count)
-                        .select("band", F.col("doc_id").alias("centre"), F.col("n_shingles").alias("n"), F.col("group").alias("own"), F.col("likeness").alias("near")), "near-buckets")
-        if chosen.isEmpty():
-            return groups
-        sizes = F.col("n_shingles"), F.col("n")
-        apart = F.coalesce(100 * F.abs(F.col("likeness") - F.col("near")) > 100 - percent + 1e-6, F.lit(False))
-        pairs = (rows.where("NOT done").join(chosen, "band").where(F.col("group") != F.col("own"))
-                 .where((100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & ~apart).select("centre", "doc_id").distinct())
-        links = links.union(stored(compared(docs, stored(pairs, "near-pairs")).where(alike).select("a", "b"), "near-links"))
-        rows = (rows.drop("group", "top_group").join(chosen.select("band", F.col("centre").alias("doc_id"), F.lit(True).alias("now")), ["band", "doc_id"], "left")
-                .withColumn("done", F.col("done") | F.col("now").isNotNull()).drop("now"))
-        count *= 8
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        return stored(compared(docs, stored(pairs.distinct(), "near-pairs")).where(alike).select("a", "b"), "near-links")
+
+    def grouped(rows: DataFrame, key: str, group: str) -> DataFrame:
+        """Adds the group of the document in ``key``, so far."""
+        return rows.join(groups.toDF(key, group), key, "left").withColumn(group, F.coalesce(group, key))
+
+    links = linked(candidate_pairs(members, percent))
+    groups = stored(connected_components(links), "near-groups")
+    rows = grouped(grouped(members.select("band", "doc_id", F.col("top.doc_id").alias("top_id")), "doc_id", "group"), "top_id", "top_group")
+    rows = stored(rows, "near-buckets")
+    left = rows.join(rows.where("group != top_group").select("band").distinct(), "band").select("doc_id").distinct()
+    rare = stored(rare_shingles(docs.join(left, "doc_id", "left_semi"), percent), "near-rare")
+
+    known = grouped(rare, "doc_id", "group")
+    one = known.groupBy("shingle").agg(F.min(F.struct("doc_id", "n", "group")).alias("one"), F.max("group").alias("most"), F.min("group").alias("least"))
+    sizes = f"100 * least(n, one.n) >= {percent} * greatest(n, one.n)"
+    found = known.join(one.where("least != most"), "shingle").where(f"group != one.group AND {sizes}")
+    links = links.union(linked(found.select(F.col("one.doc_id").alias("centre"), "doc_id")))
+    groups = stored(connected_components(links), "near-groups")
+
+    known = stored(grouped(rare, "doc_id", "group"), "near-rare")
+    x, y = known.where("early").alias("x"), known.alias("y")
+    apart = F.expr(f"""x.group != y.group AND (x.n < y.n OR x.n = y.n AND x.doc_id < y.doc_id) AND 100 * x.n >= {percent} * y.n
+        AND least(x.n - x.place, y.n - y.place) + 1 >= ({percent} * (x.n + y.n) + {99 + percent}) div {100 + percent}""")
+    pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & apart)
+    links = links.union(linked(pairs.select(F.col("x.doc_id").alias("centre"), F.col("y.doc_id").alias("doc_id"))))
+    return stored(connected_components(links), "near-groups")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.llm.rolling import Spans, byte_values, ragged, space_table, text_slices, word_bounds
+from adpulse.llm.rolling import Spans, byte_values, digests, ragged, space_table, text_slices, word_bounds
 from adpulse.llm.scratch import stored
 
 PLACE_BITS = 28
@@ -47,7 +47,7 @@ class Tokens:
         if not self.kind.words:
             return self.bytes[data], bounds
         starts, ends, words_of = word_bounds(data, bounds, self.space)
-        return self.spans.of(self.spans.prefix(self.bytes[data]), starts, ends), words_of
+        return self.spans.of_words(self.bytes[data], starts, ends), words_of
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -58,7 +58,13 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:size - width], values[width - size:]) if size < width else values
 
 
-def cut_segments(values: np.ndarray, bounds: np.ndarray, kind: Windows, spans: Spans) -> tuple[np.ndarray, ...]:
+def contents(raw: np.ndarray, prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray, kind: Windows, spans: Spans) -> np.ndarray:
+    """What tells segments apart: few words, by the hashes of them all, or many
+    bytes, by a digest."""
+    return spans.of(prefix, starts, ends) if kind.words else digests(raw, starts, ends)
+
+
+def cut_segments(values: np.ndarray, bounds: np.ndarray, raw: np.ndarray, kind: Windows, spans: Spans) -> tuple[np.ndarray, ...]:
     """Text, start in the text, windows, anchor and content digest of each
     segment. Its anchor is the leftmost of equal smallest n-grams, so two
     windows of one segment are never equal."""
@@ -77,7 +83,7 @@ def cut_segments(values: np.ndarray, bounds: np.ndarray, kind: Windows, spans: S
     windows = np.diff(np.append(starts, count))
     starts, windows = starts[whole[starts]], windows[whole[starts]]
     anchors = grams[(least[starts] & low).astype(np.int64)]
-    content = spans.of(prefix, starts, starts + windows + kind.width - 1)
+    content = contents(raw, prefix, starts, starts + windows + kind.width - 1, kind, spans)
     return text[starts], starts - bounds[text[starts]], windows, anchors.view(np.int64), content.view(np.int64)
 
 
@@ -85,7 +91,7 @@ def segments(docs: DataFrame, kind: Windows) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = Tokens(kind)
         for rows, data, bounds in text_slices(batches, "text"):
-            text, start, windows, anchor, content = cut_segments(*tokens.of(data, bounds), kind, tokens.spans)
+            text, start, windows, anchor, content = cut_segments(*tokens.of(data, bounds), data, kind, tokens.spans)
             yield pa.RecordBatch.from_arrays([rows.column("doc_id").take(pa.array(text)), pa.array(start.astype(np.int32)),
                                               pa.array(windows.astype(np.int32)), pa.array(anchor), pa.array(content)],
                                              ["doc_id", "start", "windows", "anchor", "content"])
@@ -145,7 +151,7 @@ def split_pieces(pieces: DataFrame, kind: Windows, step: int) -> DataFrame:
             place, piece, stretch = place[begin], piece[begin], stretch[begin]
             common = held[piece] - stretch * step
             shared = spans.of(prefix, common, common - step + 1 + kind.width)
-            content = spans.of(prefix, place, place + count + kind.width - 1)
+            content = contents(np.frombuffer(raw, np.uint8), prefix, place, place + count + kind.width - 1, kind, spans)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(piece)), pa.array((start[piece] + place - first[piece]).astype(np.int32)),
                  pa.array(count.astype(np.int32)), pa.array(shared.view(np.int64)), pa.array(content.view(np.int64))],

@@ -1,18 +1,23 @@
 """Hashes of words and windows over whole batches of text, in numpy.
 
 A span's hash comes from differences of prefix sums of ``value * BASE**index``
-modulo 2**64, so any number of spans costs a few passes over the batch.
+modulo 2**64, so any number of spans costs a few passes over the batch. Long
+spans of few different values in certain regular orders can share such a hash,
+whatever the base. Where equal hashes count as equal content, longer spans
+therefore take a digest.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 BASE = 0x9E3779B97F4A7C1D  # odd, so that it has an inverse modulo 2**64
+PLAIN_LENGTH = 64  # spans up to here are safe without a digest
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 512
 
@@ -37,6 +42,13 @@ def space_table() -> np.ndarray:
     return table
 
 
+def digests(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit digest of each span."""
+    raw, size = memoryview(np.ascontiguousarray(values)).cast("B"), values.itemsize
+    found = b"".join([blake2b(raw[size * a:size * b], digest_size=8).digest() for a, b in zip(starts.tolist(), ends.tolist(), strict=True)])
+    return np.frombuffer(found, np.uint64)
+
+
 class Spans:
     """Hashes of spans of value sequences; keeps the powers it has computed."""
 
@@ -59,6 +71,14 @@ class Spans:
     def of(self, prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((prefix[ends] - prefix[starts]) * self.inverse[starts])
 
+    def of_words(self, values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of the words of ``values``, whatever their length."""
+        hashes = self.of(self.prefix(values), starts, ends)
+        long = np.flatnonzero(ends - starts > PLAIN_LENGTH)
+        if len(long):
+            hashes[long] = digests(values, starts[long], ends[long])
+        return hashes
+
     def windows(self, prefix: np.ndarray, width: int) -> np.ndarray:
         """The hash of every ``width`` consecutive values."""
         n = len(prefix) - width

@@ -115,7 +115,7 @@ class WordEncoder:
         if not len(starts):
             return np.empty(0, np.uint32), np.zeros(len(bounds), np.int64)
         values = self.values if (data == 124).any() else self.caseless  # special tokens, with their bars, keep their case
-        hashes = self.spans.of(self.spans.prefix(values[data]), starts, ends)
+        hashes = self.spans.of_words(values[data], starts, ends)
         distinct, at, word = np.unique(hashes, return_index=True, return_inverse=True)
         if self.words + len(distinct) > MAX_WORDS:
             self.clear()

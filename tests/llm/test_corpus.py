@@ -257,3 +257,26 @@ def test_empty_tables(spark, byte_model, word_model):
 def test_digests_are_of_whole_text(docs, byte_model):
     rows = {r.doc_id: r for r in bpe.round_trip_digests(docs, byte_model).collect()}
     assert all(rows[i].decoded_sha256 == hashlib.sha256(t.encode()).hexdigest() for i, t in texts(docs).items())
+
+
+def test_long_regular_words_are_told_apart(spark, word_model, byte_model):
+    """Words of two letters in Thue-Morse order and its inverse: sums of powers
+    modulo 2^64 are the same for both, for any odd base."""
+    one = "".join("ab"[bin(i).count("1") % 2] for i in range(2048))
+    other = one.translate(str.maketrans("ab", "ba"))
+    fill = [f"w{i}" for i in range(19)]
+    rows = [(1, one), (2, other), (3, " ".join([one, *fill])), (4, " ".join([other, *fill]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.component_id for r in near_dedup.near_duplicates(docs.where("doc_id < 3")).collect()} == {1, 2}
+    assert {r.n_removed for r in substring_dedup.remove_repeats(docs).collect()} == {0}
+    assert {r.n_removed for r in suffix_dedup.remove_repeats(docs.where("doc_id < 2")).collect()} == {
+        brute_bytes(one)}
+    model = Tokenizer.from_str(word_model)
+    ids = {r.doc_id: np.frombuffer(r.ids, np.uint32)[:-1].tolist() for r in packing.pack(docs.where("doc_id < 3"), word_model).where("start = 0 AND length = doc_tokens").collect()}
+    assert all(ids[i] == model.encode(t, add_special_tokens=False).ids for i, t in rows[:2] if i in ids)
+
+
+def brute_bytes(text, width=200):
+    count = Counter(text[k:k + width] for k in range(len(text) - width + 1))
+    gone = {j for k in range(len(text) - width + 1) if count[text[k:k + width]] > 1 for j in range(k, k + width)}
+    return len(gone)
