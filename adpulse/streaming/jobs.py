@@ -188,21 +188,31 @@ def start_landing(messages: DataFrame, schema: RecordSchema, table_path: str, qu
 
     Rows repeated at one (partition, offset) are copies of one record: they are
     dropped within a micro-batch, and against what earlier ones have written,
-    however late they come. Each micro-batch is written under its batch id with
-    overwrite, so a retried batch replaces its own output (exactly once).
+    however late they come. Of those, only micro-batches whose offsets overlap
+    are read, so landing does not slow down as the table grows. Each micro-batch
+    is written under its batch id with overwrite, so a retried batch replaces its
+    own output (exactly once).
     """
     checked = decode.validate(messages.withColumn("raw", F.col("value")), schema,
                               keep=["partition", "offset", "raw"])
+    ranges = f"{checkpoint}/landed-offsets"
+
+    def overlapping(now: DataFrame, batch_id: int) -> list[int]:
+        before = now.sparkSession.read.schema("partition int, low bigint, high bigint, batch bigint").parquet(ranges)
+        b, n = before.where(F.col("batch") < batch_id).alias("b"), now.alias("n")
+        met = b.join(n, F.expr("b.partition = n.partition AND b.low <= n.high AND n.low <= b.high"))
+        return [r.batch for r in met.select("b.batch").distinct().collect()]
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.dropDuplicates(["partition", "offset"])
-        if batch_id:
-            for path in (table_path, quarantine_path):
-                landed = batch.sparkSession.read.schema("partition int, offset bigint, batch bigint").parquet(path)
-                batch = batch.join(landed.where(F.col("batch") < batch_id).drop("batch"), ["partition", "offset"], "left_anti")
-        batch.persist()
-        ok = batch.filter(F.col("status") == OK).select("partition", "offset", *schema.names)
-        bad = batch.filter(F.col("status") != OK).select("partition", "offset", F.col("raw").alias("value"), "status")
+        batch = new = batch.dropDuplicates(["partition", "offset"]).persist()
+        now = batch.groupBy("partition").agg(F.min("offset").alias("low"), F.max("offset").alias("high"))
+        now.coalesce(1).write.mode("overwrite").parquet(f"{ranges}/batch={batch_id}")
+        earlier = overlapping(now, batch_id) if batch_id else []
+        for path in (table_path, quarantine_path) if earlier else ():
+            landed = batch.sparkSession.read.schema("partition int, offset bigint, batch bigint").parquet(path)
+            new = new.join(landed.where(F.col("batch").isin(earlier)).drop("batch"), ["partition", "offset"], "left_anti")
+        ok = new.filter(F.col("status") == OK).select("partition", "offset", *schema.names)
+        bad = new.filter(F.col("status") != OK).select("partition", "offset", F.col("raw").alias("value"), "status")
         ok.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
         bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
         batch.unpersist()

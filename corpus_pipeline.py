@@ -34,9 +34,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Takes repeated passages out of the texts; a character that a cut splits
-    goes too, as do replacement characters. n_chars, where there is one, is counted anew."""
+    goes too. n_chars, where there is one, is counted anew."""
     cut = suffix_dedup.remove_repeats(docs, tuple(docs.columns))
-    text = F.when(F.col("n_removed") > 0, F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\uFFFD", "")).otherwise(F.col("carried.text"))
+    # Split characters turn into replacement characters. Those that were there
+    # before step aside meanwhile, as a code point that no text may hold.
+    aside = F.replace(F.col("kept").cast("string"), F.lit("\uFFFD"), F.lit("\uFDD0"))
+    left = F.translate(F.make_valid_utf8(aside), "\uFDD0\uFFFD", "\uFFFD")
+    text = F.when(F.col("n_removed") > 0, left).otherwise(F.col("carried.text"))
     changed = {"text": text, "n_chars": F.coalesce(F.length(text), F.lit(0)).cast("long")}
     return cut.select(*(changed[c].cast(docs.schema[c].dataType).alias(c) if c in changed else F.col(f"carried.`{c}`") for c in docs.columns))
 

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from adpulse.config import Topics
-from adpulse.operators import dedup, encode
+from adpulse.operators import decode, dedup
 from adpulse.plans import audits, batch
 from adpulse.schemas import IMPRESSION
 from adpulse.sources import tables
@@ -65,5 +65,6 @@ def test_status_counts_match_landing(spark, folder):
 def test_encoded_events_decode_back(spark, folder):
     enc = batch.encode_impression_events(spark, folder)
     assert enc.count() == batch.decode_impressions(spark, folder).filter("impId IS NOT NULL").count()
+    back = decode.decode_impressions(enc.withColumn("value", F.col("value").cast("binary")))
     assert enc.filter(F.col("topic") != IMPRESSION.topic).count() == 0
-    assert encode.WITH_NULLS["ignoreNullFields"] == "false"
+    assert back.exceptAll(batch.decode_impressions(spark, folder)).isEmpty()

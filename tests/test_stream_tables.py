@@ -30,3 +30,18 @@ def test_landing_reads_every_file_and_keeps_late_partitions(spark):
 def test_text_after_the_object_is_malformed(spark, text):
     row = spark.createDataFrame([(text,), ('{"a":1} ',)], "v string").select(payload_fields(F.col("v").cast("binary")).isNull().alias("bad"))
     assert [r.bad for r in row.collect()] == [True, False]
+
+
+def test_landing_over_several_batches(spark):
+    """Five files, one a micro-batch: copies of earlier records land once."""
+    from adpulse.schemas import CLICK
+    from adpulse.sources.transport import FileTransport
+    from adpulse.streaming import jobs
+    from adpulse.streaming.replay import await_all
+    root = tempfile.mkdtemp(prefix="adpulse-land-")
+    inbox = FileTransport(f"{root}/in")
+    for rows in (clicks(4), clicks(4, start=4), clicks(2, start=3), clicks(3, start=20), clicks(30)):
+        to_df(spark, rows).coalesce(1).write.mode("append").parquet(inbox.path(Topics.CLICK))
+    source = inbox.read_stream(spark, Topics.CLICK, max_files_per_trigger=1)
+    await_all([jobs.start_landing(source, CLICK, f"{root}/table", f"{root}/bad", f"{root}/ck", {"availableNow": True})])
+    assert sorted(r.offset for r in spark.read.parquet(f"{root}/table").collect()) == list(range(30))

@@ -112,9 +112,9 @@ def test_resume_report_appends_only_new_windows(spark, sf001):
     d = decode.decode_joined(msgs, keep=["processed"]).filter("timestamp IS NOT NULL").toPandas()
     w0 = d[d.processed].timestamp.max() - dt.timedelta(seconds=120)
     w1 = d.timestamp.max() - dt.timedelta(seconds=120)
-    kept = d[d.processed | (d.timestamp > w0)].copy()
     epoch = dt.datetime(1970, 1, 1)
-    kept["ws"] = kept.timestamp.map(lambda t: epoch + dt.timedelta(minutes=2 * ((t - epoch) // dt.timedelta(minutes=2))))
+    d["ws"] = d.timestamp.map(lambda t: epoch + dt.timedelta(minutes=2 * ((t - epoch) // dt.timedelta(minutes=2))))
+    kept = d[d.processed | (d.ws + dt.timedelta(minutes=2) > w0)]  # late rows of windows still open count
     counts = kept.groupby(["ws", kept.adId.fillna("<null ad>")]).size()
     want = {(ws, ad): n for (ws, ad), n in counts.items()
             if w0 < ws + dt.timedelta(minutes=2) <= w1}
