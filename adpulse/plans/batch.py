@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from adpulse.config import DEFAULT_POLICY, Policy
 from adpulse.functions.timefmt import utc_day
 from adpulse.operators import attribution, bursts, counts, decode, dedup, encode, policies
-from adpulse.schemas import CLICK, IMPRESSION, JOINED_COLUMNS, PAIR_COLUMNS
+from adpulse.schemas import CLICK, IMPRESSION, PAIR_COLUMNS
 from adpulse.sources import tables
 
 
