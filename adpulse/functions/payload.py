@@ -19,8 +19,9 @@ from adpulse.schemas import (MALFORMED, MISSING_REQUIRED, NULL_PAYLOAD, OK,
 FIELDS_COL = "_fields"
 
 
-def payload_fields(value: Column) -> Column:
-    """Top-level fields of a UTF-8 JSON object as map<string, variant>.
+def payload_fields(value: Column, kind: str = "map<string,variant>") -> Column:
+    """Top-level fields of a UTF-8 JSON object as map<string, variant>; with
+    another ``kind``, a payload of that type.
 
     Null for a null value, bytes that are not UTF-8, empty or invalid JSON,
     duplicate keys, JSON that is not an object, and anything after the object.
@@ -32,7 +33,7 @@ def payload_fields(value: Column) -> Column:
     mark = F.md5(value)
     parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
     return F.when(F.is_valid_utf8(text) & (F.try_variant_get(parsed, "$[1]", "string") == mark),
-                  F.try_variant_get(parsed, "$[0]", "map<string,variant>"))
+                  F.try_variant_get(parsed, "$[0]", kind))
 
 
 TYPE_PREFIX = "_jt_"

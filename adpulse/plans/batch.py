@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from adpulse.config import DEFAULT_POLICY, Policy
 from adpulse.functions.timefmt import utc_day
-from adpulse.operators import attribution, bursts, counts, decode, dedup, encode, policies
+from adpulse.operators import attribution, bursts, counts, decode, dedup, encode, policies, rings
 from adpulse.schemas import CLICK, IMPRESSION, PAIR_COLUMNS
 from adpulse.sources import tables
 
@@ -305,6 +305,12 @@ def click_bursts_per_device(spark: SparkSession, folder: str) -> DataFrame:
     return bursts.click_bursts(tables.read_table(spark, folder, tables.LANDED_JOINED_CLICKS))
 
 
+def click_rings(spark: SparkSession, folder: str) -> DataFrame:
+    """Users and devices tied together by shared use, with two users or more:
+    click farms rotate both to stay below limits for either."""
+    return rings.click_rings(tables.read_table(spark, folder, tables.LANDED_JOINED_CLICKS))
+
+
 def top_ads_by_valid_clicks(spark: SparkSession, folder: str) -> DataFrame:
     """The ten ads with the most valid clicks per UTC day."""
     v = valid_clicks(spark, folder).filter(F.col("adId").isNotNull())

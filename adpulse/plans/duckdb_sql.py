@@ -74,7 +74,7 @@ def _source(name: str, table: str) -> str:
 def _decoded(name: str, src: str, schema: RecordSchema) -> str:
     cols = ",\n    ".join(f"{_value(n, k)} AS \"{n}\"" for n, k in schema.fields)
     return f"""{name} AS (
-  SELECT topic, "partition", "offset", "timestamp" AT TIME ZONE 'UTC' AS broker_time, value, j,
+  SELECT topic, "partition", "offset", "timestamp" AT TIME ZONE 'UTC' AS broker_time, "key", value, j,
     {cols},
     {_status(schema)} AS status
   FROM {src}
@@ -274,6 +274,73 @@ bursts AS (SELECT a.actor_type, a.actor_id, a.adId, a.t, count(DISTINCT b.impId)
 SELECT actor_type, actor_id, adId, max(n) AS peak, len(list_distinct(flatten(list(ids)))) AS impressions,
        min(t) AS first_burst
 FROM bursts GROUP BY ALL"""
+CLICK_RINGS = """WITH RECURSIVE rows AS (
+  SELECT userId AS u, nullif(deviceId, '00000000-0000-0000-0000-000000000000') AS d, impId, "timestamp" FROM landed_joined_clicks),
+links AS (SELECT DISTINCT u, d FROM rows WHERE u IS NOT NULL AND d IS NOT NULL),
+met AS (SELECT DISTINCT a.u, b.u AS v FROM links a JOIN links b USING (d)),
+reach AS (SELECT u, v FROM met UNION SELECT r.u, m.v FROM reach r JOIN met m ON m.u = r.v),
+ring AS (SELECT u, min(v) AS ring_id FROM reach GROUP BY u HAVING count(*) >= 2),
+ids AS (SELECT 'user' AS id_type, u AS id, ring_id FROM ring UNION SELECT 'device', d, ring_id FROM links JOIN ring USING (u)),
+clicks AS (SELECT id_type, id, count(*) AS clicks FROM (
+  SELECT 'user' AS id_type, u AS id, impId, "timestamp" FROM rows UNION SELECT 'device', d, impId, "timestamp" FROM rows) GROUP BY ALL)
+SELECT id_type, id, ring_id, count(*) FILTER (WHERE id_type = 'user') OVER ring AS ring_users,
+       count(*) FILTER (WHERE id_type = 'device') OVER ring AS ring_devices, clicks
+FROM ids JOIN clicks USING (id_type, id) WINDOW ring AS (PARTITION BY ring_id)"""
+
+_LETTERS = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'"
+_BUSIEST = "(SELECT userId FROM {t} WHERE userId IS NOT NULL GROUP BY userId ORDER BY count(*) DESC, userId LIMIT 1)"
+_RECORD = """concat_ws('/', topic, "partition", "offset") AS rec"""
+ERASE_USER_DATA = f"""WITH {IMP}, {CLK}, {JCK},
+users AS ({' UNION '.join(_BUSIEST.format(t=t) for t in ('imp', 'jck', 'landed_joined_clicks'))}),
+held AS (
+  SELECT 'impression_messages' AS source, {_RECORD}, userId, value, [impId, try(decode("key"))] AS ids FROM imp
+  UNION ALL SELECT 'click_messages', {_RECORD}, NULL, value, [impId, try(decode("key"))] FROM clk
+  UNION ALL SELECT 'joined_click_messages', {_RECORD}, userId, value, [impId] FROM jck
+  UNION ALL SELECT 'landed_joined_clicks', row_number() OVER ()::VARCHAR, userId, NULL, [impId] FROM landed_joined_clicks),
+named AS (SELECT h.*, u.userId AS who FROM held h JOIN users u
+          ON h.userId = u.userId OR contains(hex(value), hex('"' || u.userId || '"'))),
+carried AS (SELECT source, rec, translate(trim(id, ' '), {_LETTERS}) AS id FROM (SELECT source, rec, unnest(ids) AS id FROM held)),
+owned AS (SELECT DISTINCT who, id FROM named JOIN carried USING (source, rec) WHERE id IS NOT NULL),
+gone AS (SELECT source, rec, who FROM named UNION SELECT source, rec, who FROM carried JOIN owned USING (id))
+SELECT u.userId, s.source, count(g.rec) AS records
+FROM users u CROSS JOIN (SELECT DISTINCT source FROM held) s
+LEFT JOIN gone g ON g.who = u.userId AND g.source = s.source GROUP BY ALL"""
+
+
+def _recovered(src: str, schema: RecordSchema) -> str:
+    """Rejected records of one topic, rebuilt from what they surely mean."""
+    def sent(f: str) -> str:
+        return f"CASE WHEN json_type(o, '$.{f}') <> 'NULL' THEN json_extract(o, '$.{f}') END"
+
+    def time(v: str) -> str:
+        text = f"json_extract_string({v}, '$')"
+        return (f"CASE WHEN json_type({v}) = 'VARCHAR' AND regexp_full_match({text}, '[0-9]+') "
+                f"THEN COALESCE(to_json(TRY_CAST({text} AS BIGINT)), {v}) ELSE {v} END")
+
+    parts = []
+    for name, kind in schema.fields:
+        other = {"impId": "imp_id", "timestamp": "timestamp_ms"}.get(name)
+        v = f"COALESCE({sent(name)}{f', {sent(other)}' if other else ''}"
+        v += """, to_json(try(decode("key"))))""" if name == "impId" and schema is not JOINED_CLICK else ")"
+        parts.append(f"'{name}', {v if kind == 'string' else time(v)}")
+    lenient = RecordSchema(schema.topic, tuple((n, k if k == "string" else "instant") for n, k in schema.fields), schema.required)
+    return f"""{src}_o AS (
+  SELECT * EXCLUDE (j), CASE WHEN j IS NOT NULL THEN j WHEN json_valid(s) AND json_type(s) = 'ARRAY' AND json_array_length(s) = 1
+    AND json_type(s, '$[0]') = 'OBJECT' AND len(json_keys(s, '$[0]')) = len(list_distinct(json_keys(s, '$[0]')))
+    THEN json_extract(s, '$[0]') END AS o
+  FROM {src}_src WHERE {_status(schema)} IN ('malformed', 'missing_required')),
+{src}_m AS (SELECT *, json_object({', '.join(parts)}) AS j FROM {src}_o WHERE o IS NOT NULL),
+{_decoded(src + '_back', src + '_m', lenient)}"""
+
+
+_BACK = """SELECT DISTINCT topic, "partition", "offset", impId, {ids}, {rest}, "timestamp" FROM {src}_back WHERE status = 'ok'"""
+_NO_IDS = ", ".join(f"NULL AS {c}" for c in _ATTRS.split(", "))
+RECOVER_QUARANTINED = f"""WITH {IMP}, {CLK}, {JCK},
+{_recovered('imp', IMPRESSION)}, {_recovered('clk', CLICK)}, {_recovered('jck', JOINED_CLICK)}
+{_BACK.format(src='imp', ids=_ATTRS, rest='NULL AS impTimestamp, NULL AS clickUrl')}
+UNION ALL {_BACK.format(src='clk', ids=_NO_IDS, rest='NULL, clickUrl')}
+UNION ALL {_BACK.format(src='jck', ids=_ATTRS, rest='impTimestamp, clickUrl')}"""
+
 UNIQUE_CLICKERS_PER_AD_DAY = f"""WITH RECURSIVE {IMP}, {CLK}{_VALID}
 SELECT CAST("timestamp" AS DATE) AS day, adId, count(DISTINCT userId) AS users, count(*) AS clicks
 FROM vclk GROUP BY ALL"""
@@ -458,6 +525,9 @@ BY_JOB = {
     "hourly_valid_clicks_per_ad": HOURLY_VALID_CLICKS_PER_AD,
     "audit_enrichment": AUDIT_ENRICHMENT,
     "click_bursts_per_device": CLICK_BURSTS_PER_DEVICE,
+    "click_rings": CLICK_RINGS,
+    "erase_user_data": ERASE_USER_DATA,
+    "recover_quarantined": RECOVER_QUARANTINED,
     "ctr_by_exposure": CTR_BY_EXPOSURE,
     "quarantined_records": QUARANTINED_RECORDS,
     "ingest_impressions": INGEST_IMPRESSIONS,

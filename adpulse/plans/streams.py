@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.config import DEFAULT_POLICY, ENRICH_QUERY, REPORT_QUERY, Policy, Topics, run_folder
-from adpulse.operators import decode, encode, offsets, report
+from adpulse.operators import decode, encode, erasure, offsets, recovery, report
 from adpulse.plans.batch import joined_clicks_per_ad_window
 from adpulse.schemas import CLICK, IMPRESSION, JOINED_CLICK, RecordSchema
 from adpulse.sources import tables
@@ -226,11 +226,15 @@ def approx_dedup_stream(spark: SparkSession, folder: str, policy: Policy = DEFAU
     return spark.read.parquet(f"{root}/out")
 
 
-def _landing(spark: SparkSession, folder: str, table: str, schema: RecordSchema, job: str) -> DataFrame:
-    root = run_folder(spark, job)
+def _land(spark: SparkSession, folder: str, table: str, schema: RecordSchema, root: str) -> None:
     q = jobs.start_landing(table_stream(spark, folder, table), schema, f"{root}/table", f"{root}/quarantine",
                            f"{root}/checkpoint", trigger=ONCE)
     await_all([q])
+
+
+def _landing(spark: SparkSession, folder: str, table: str, schema: RecordSchema, job: str) -> DataFrame:
+    root = run_folder(spark, job)
+    _land(spark, folder, table, schema, root)
     cols = ["partition", "offset", *schema.names]
     if schema is JOINED_CLICK:
         cols = ["partition", "offset", "impId", "requestId", "adId", "userId", "deviceId", "inventoryId",
@@ -251,3 +255,38 @@ def ingest_clicks(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_joined_clicks(spark: SparkSession, folder: str) -> DataFrame:
     """Lands the joined-click topic in either format, with quarantine."""
     return _landing(spark, folder, tables.JOINED_CLICK_MESSAGES, JOINED_CLICK, "ingest_joined_clicks")
+
+
+def recover_quarantined(spark: SparkSession, folder: str) -> DataFrame:
+    """Lands the three topics, then repairs what went to quarantine where its
+    meaning is certain; returns the records landed late by that."""
+    root = run_folder(spark, "recover_quarantined")
+    found = []
+    for table, schema in zip(tables.MESSAGE_TABLES, (IMPRESSION, CLICK, JOINED_CLICK)):
+        place = f"{root}/{schema.topic}"
+        _land(spark, folder, table, schema, place)
+        held = VersionedTable(spark, f"{place}/open-quarantine")
+        held.replace(spark.read.parquet(f"{place}/quarantine").drop("batch"))
+        found.append(recovery.land_recovered(held, f"{place}/table", schema))
+    names = [f.name for f in JOINED_CLICK.spark_type()]
+    kinds = {f.name: f.dataType for f in JOINED_CLICK.spark_type()}
+    return decode.union_all([rows.select(
+        F.lit(schema.topic).alias("topic"), "partition", "offset",
+        *[F.col(c) if c in schema.names else F.lit(None).cast(kinds[c]).alias(c) for c in names])
+        for rows, schema in zip(found, (IMPRESSION, CLICK, JOINED_CLICK))])
+
+
+def erase_user_data(spark: SparkSession, folder: str, users: list[str] | None = None) -> DataFrame:
+    """Writes the folder's tables anew without anything about ``users`` and
+    returns how many records of each went. By default the busiest user of the
+    impressions, of the joined clicks and of the landed ones is erased."""
+    stores = {t: tables.read_table(spark, folder, t) for t in (*tables.MESSAGE_TABLES, tables.LANDED_JOINED_CLICKS)}
+    if users is None:
+        rows = [decode.decode_impressions(stores[tables.IMPRESSION_MESSAGES]), decode.decode_joined(stores[tables.JOINED_CLICK_MESSAGES]),
+                stores[tables.LANDED_JOINED_CLICKS]]
+        users = sorted({r.userId for side in rows for r in erasure.busiest_user(side).collect()})
+    root = run_folder(spark, "erase_user_data")
+    erased = erasure.Erasure(stores, users)
+    for name in stores:
+        erased.remaining(name).write.parquet(tables.table_path(root, name))
+    return erased.found()

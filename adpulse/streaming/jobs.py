@@ -183,7 +183,7 @@ def live_deliveries(imp_messages: DataFrame, click_messages: DataFrame) -> DataF
 def start_landing(messages: DataFrame, schema: RecordSchema, table_path: str, quarantine_path: str,
                   checkpoint: str, trigger: dict | None = None):
     """Validates each record; appends valid decoded rows (with partition and
-    offset) to ``table_path`` and invalid records (partition, offset, raw
+    offset) to ``table_path`` and invalid records (partition, offset, key, raw
     value, status) to ``quarantine_path``.
 
     Rows repeated at one (partition, offset) are copies of one record: they are
@@ -194,7 +194,7 @@ def start_landing(messages: DataFrame, schema: RecordSchema, table_path: str, qu
     own output (exactly once).
     """
     checked = decode.validate(messages.withColumn("raw", F.col("value")), schema,
-                              keep=["partition", "offset", "raw"])
+                              keep=["partition", "offset", "key", "raw"])
     ranges = f"{checkpoint}/landed-offsets"
 
     def overlapping(now: DataFrame, batch_id: int) -> list[int]:
@@ -212,7 +212,7 @@ def start_landing(messages: DataFrame, schema: RecordSchema, table_path: str, qu
             landed = batch.sparkSession.read.schema("partition int, offset bigint, batch bigint").parquet(path)
             new = new.join(landed.where(F.col("batch").isin(earlier)).drop("batch"), ["partition", "offset"], "left_anti")
         ok = new.filter(F.col("status") == OK).select("partition", "offset", *schema.names)
-        bad = new.filter(F.col("status") != OK).select("partition", "offset", F.col("raw").alias("value"), "status")
+        bad = new.filter(F.col("status") != OK).select("partition", "offset", "key", F.col("raw").alias("value"), "status")
         ok.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
         bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
         batch.unpersist()

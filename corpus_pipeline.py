@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.llm import exact_dedup, near_dedup, packing, queries, suffix_dedup, toxicity
-from adpulse.llm.scratch import stored
+from adpulse.sources.scratch import stored
 from adpulse.sources.tables import read_table
 
 
