@@ -274,6 +274,12 @@ bursts AS (SELECT a.actor_type, a.actor_id, a.adId, a.t, count(DISTINCT b.impId)
 SELECT actor_type, actor_id, adId, max(n) AS peak, len(list_distinct(flatten(list(ids)))) AS impressions,
        min(t) AS first_burst
 FROM bursts GROUP BY ALL"""
+CLICK_BUDGETS = f"""WITH RECURSIVE {IMP}, {CLK}{_VALID},
+ranked AS (SELECT CAST("timestamp" AS DATE) AS day, adId, "timestamp" AS t,
+                  row_number() OVER (PARTITION BY CAST("timestamp" AS DATE), adId ORDER BY "timestamp") AS n
+           FROM vclk WHERE adId IS NOT NULL)
+SELECT day, adId, max(t) FILTER (WHERE n = 20) AS reached_at, count(*) AS clicks, count(*) - 20 AS over
+FROM ranked GROUP BY ALL HAVING count(*) >= 20"""
 CLICK_RINGS = """WITH RECURSIVE rows AS (
   SELECT userId AS u, nullif(deviceId, '00000000-0000-0000-0000-000000000000') AS d, impId, "timestamp" FROM landed_joined_clicks),
 links AS (SELECT DISTINCT u, d FROM rows WHERE u IS NOT NULL AND d IS NOT NULL),
@@ -525,6 +531,7 @@ BY_JOB = {
     "hourly_valid_clicks_per_ad": HOURLY_VALID_CLICKS_PER_AD,
     "audit_enrichment": AUDIT_ENRICHMENT,
     "click_bursts_per_device": CLICK_BURSTS_PER_DEVICE,
+    "click_budgets": CLICK_BUDGETS,
     "click_rings": CLICK_RINGS,
     "erase_user_data": ERASE_USER_DATA,
     "recover_quarantined": RECOVER_QUARANTINED,

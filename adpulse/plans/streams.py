@@ -19,6 +19,7 @@ from adpulse.sources import tables
 from adpulse.sources.transport import FileTransport, table_stream
 from adpulse.sources.versioned import VersionedTable
 from adpulse.streaming import jobs
+from adpulse.streaming.budgets import spent_budgets, start_budgets
 from adpulse.streaming.enrichment_state import resumed_enrichment
 from adpulse.streaming.policy_state import valid_clicks_stream
 from adpulse.streaming.replay import await_all, end_of_input
@@ -118,6 +119,16 @@ def live_valid_clicks_per_ad(spark: SparkSession, folder: str, policy: Policy =
     return jobs.latest_revisions(spark.read.parquet(live), ["adId"]).select("adId", "count")
 
 
+def click_budgets(spark: SparkSession, folder: str, budget: int = 20, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Ads that have used up their budget of valid clicks for a UTC day,
+    reported as soon as the click that does so is counted."""
+    root = run_folder(spark, "click_budgets")
+    topic = _valid_click_stage(spark, folder, root, policy)
+    clicks = jobs.published_once(topic.read_stream(spark, Topics.JOINED_CLICK))
+    await_all([start_budgets(clicks, budget, f"{root}/budgets", f"{root}/checkpoint/budgets", ONCE)])
+    return spent_budgets(spark, f"{root}/budgets", budget)
+
+
 def report_clicks_per_ad(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The reporting job over the joined-click topic: closed windows appended
     to a Parquet table, plus a live update-mode view."""

@@ -157,17 +157,21 @@ def latest_revisions(changelog: DataFrame, keys: list[str]) -> DataFrame:
     return g.select(*keys, *[F.col("_r")[c].alias(c) for c in others])
 
 
-def live_totals(joined_messages: DataFrame, retry_window: str = "1 hour") -> DataFrame:
-    """Running count of joined clicks per ad; rows without impId (control
-    records) are not clicks.
+def published_once(joined_messages: DataFrame, retry_window: str = "1 hour") -> DataFrame:
+    """Joined clicks as they are published, each once; rows without impId
+    (control records) are not clicks.
 
     An at-least-once writer that retries publishes a click again soon after, so
     each click is remembered for ``retry_window`` of broker time. Records
     arrive in that order, so none is late however old its click is."""
     arrived = joined_messages.withColumnRenamed("timestamp", "arrived").withWatermark("arrived", retry_window)
     j = decode.decode_joined(arrived, keep=["arrived"]).filter(F.col("impId").isNotNull())
-    once = j.dropDuplicatesWithinWatermark(["impId", "impTimestamp", "timestamp"])
-    return once.groupBy("adId").agg(F.count(F.lit(1)).alias("count"))
+    return j.dropDuplicatesWithinWatermark(["impId", "impTimestamp", "timestamp"])
+
+
+def live_totals(joined_messages: DataFrame, retry_window: str = "1 hour") -> DataFrame:
+    """Running count of joined clicks per ad, retried publications left out."""
+    return published_once(joined_messages, retry_window).groupBy("adId").agg(F.count(F.lit(1)).alias("count"))
 
 
 def live_deliveries(imp_messages: DataFrame, click_messages: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from compare import diff, duck_connection
 
 BATCH_JOBS = [n for n in duckdb_sql.BY_JOB if hasattr(batch, n) or hasattr(audits, n)]
 STREAM_JOBS = ["report_clicks_per_ad", "count_valid_clicks", "live_valid_clicks_per_ad", "upsert_window_counts",
-               "ingest_impressions", "ingest_clicks", "ingest_joined_clicks", "erase_user_data", "recover_quarantined"]
+               "ingest_impressions", "ingest_clicks", "ingest_joined_clicks", "erase_user_data", "recover_quarantined",
+               "click_budgets"]
 
 
 def job(name):
