@@ -22,10 +22,11 @@ def ok_records(messages: DataFrame, topic: str) -> DataFrame:
     return distinct_records(checked.filter(F.col("status") == OK))
 
 
-def field_null_rates(messages: DataFrame) -> DataFrame:
-    """Per topic and schema field: ok records, those lacking the field, share."""
+def field_null_rates(logs: dict[str, DataFrame]) -> DataFrame:
+    """Per topic and schema field: ok records, those lacking the field, share.
+    ``logs`` names the log that holds each topic, so each is read once."""
     out = None
-    for topic in Topics.ALL:
+    for topic, messages in logs.items():
         schema = BY_TOPIC[topic]
         recs = ok_records(messages, topic)
         agg = recs.agg(F.count(F.lit(1)).alias("records"),
@@ -53,10 +54,11 @@ def quarantine_counts(messages: DataFrame) -> DataFrame:
             .select("topic", "status", "hour", "records", "share"))
 
 
-def late_arrivals(messages: DataFrame) -> DataFrame:
-    """Per (topic, broker hour): delay from payload time to broker time."""
+def late_arrivals(logs: dict[str, DataFrame]) -> DataFrame:
+    """Per (topic, broker hour): delay from payload time to broker time.
+    ``logs`` names the log that holds each topic, so each is read once."""
     out = None
-    for topic in Topics.ALL:
+    for topic, messages in logs.items():
         recs = ok_records(messages, topic)
         delay = F.unix_millis("broker_time") - F.unix_millis("timestamp")
         part = recs.select("topic", utc_hour(F.col("broker_time")).alias("hour"), delay.alias("delay_ms"))

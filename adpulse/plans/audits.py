@@ -29,7 +29,7 @@ def quarantined_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def field_null_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic and schema field: valid records lacking a value."""
-    return quality.field_null_rates(tables.all_messages(spark, folder))
+    return quality.field_null_rates(tables.topic_logs(spark, folder))
 
 
 def quarantine_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,7 +39,7 @@ def quarantine_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Broker delay after event time per topic and broker hour."""
-    return quality.late_arrivals(tables.all_messages(spark, folder))
+    return quality.late_arrivals(tables.topic_logs(spark, folder))
 
 
 def redelivery_rate(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adpulse.config import Topics
+
 IMPRESSION_MESSAGES = "impression_messages"
 CLICK_MESSAGES = "click_messages"
 JOINED_CLICK_MESSAGES = "joined_click_messages"
@@ -40,6 +42,11 @@ def joined_click_messages(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, JOINED_CLICK_MESSAGES)
 
 
+def topic_logs(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Each topic's log under the topic's name."""
+    return {topic: read_table(spark, folder, name) for topic, name in zip(Topics.ALL, MESSAGE_TABLES)}
+
+
 def all_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The three topic logs as one mixed log."""
     out = None
