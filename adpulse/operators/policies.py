@@ -10,6 +10,7 @@ from adpulse.config import DEFAULT_POLICY, Policy
 from adpulse.functions.timefmt import MICROS_PER_HOUR, seconds_to_micros, utc_hour
 from adpulse.operators.attribution import valid_clicks
 from adpulse.operators.dedup import click_pairs, impression_pairs, spacing_flags
+from adpulse.sources.scratch import stored
 
 
 def compare_policies(imps: DataFrame, clicks: DataFrame, candidates: list[tuple[int, int]],
@@ -58,14 +59,15 @@ def hourly_corrections(imps: DataFrame, clicks: DataFrame, policy: Policy = DEFA
     arrived by then, only where an hour's report lacked a record: an impId's
     events fall apart at gaps wider than both windows, and only the parts with a
     late record are looked at again, for the hours in which they have clicks.
+    Each step reads the records again, so they are decoded once and stored.
     """
     gap = seconds_to_micros(max(policy.imp_valid_seconds, policy.click_dedup_seconds))
     grace = seconds_to_micros(closes_after)
     t, arrived = F.unix_micros("timestamp"), F.unix_micros("arrived")
     hour_of = lambda micros: F.floor(micros / MICROS_PER_HOUR)
     closes = (hour_of(F.col("_t")) + 1) * MICROS_PER_HOUR + grace
-    sides = [side.filter(F.col("impId").isNotNull() & F.col("timestamp").isNotNull()).withColumns({"_t": t, "_a": arrived})
-             for side in (imps, clicks)]
+    sides = [stored(side.filter(F.col("impId").isNotNull() & F.col("timestamp").isNotNull()), "hourly_corrections")
+             .withColumns({"_t": t, "_a": arrived}) for side in (imps, clicks)]
     times = [side.select("impId", "_t", "_a", F.lit(is_click).alias("_click")) for side, is_click in zip(sides, (False, True), strict=True)]
     events = times[0].unionByName(times[1])
     late_ids = events.filter(F.col("_a") > closes).select("impId").distinct()
@@ -78,8 +80,8 @@ def hourly_corrections(imps: DataFrame, clicks: DataFrame, policy: Policy = DEFA
     late = (parts.filter(F.col("_a") > closes).groupBy("impId", "_part", hour_of(F.col("_t")).alias("_from")).agg(F.max("_a").alias("_a"))
             .withColumn("_until", F.ceil((F.col("_a") - grace) / MICROS_PER_HOUR) - 2))
     hours = parts.filter("_click").select("impId", "_part", hour_of(F.col("_t")).alias("_hour")).distinct()
-    again = (hours.join(late, ["impId", "_part"]).filter("_hour BETWEEN _from AND _until").select("impId", "_part", "_hour").distinct()
-             .join(ends, ["impId", "_part"]))
+    again = stored(hours.join(late, ["impId", "_part"]).filter("_hour BETWEEN _from AND _until").select("impId", "_part", "_hour")
+                   .distinct().join(ends, ["impId", "_part"]), "hourly_corrections")
 
     def as_known_then(side: DataFrame) -> DataFrame:
         """The records each of those reports had, under an id of its own."""
@@ -89,7 +91,7 @@ def hourly_corrections(imps: DataFrame, clicks: DataFrame, policy: Policy = DEFA
         own_id = F.concat_ws(" ", F.col("_hour").cast("string"), F.col("_part").cast("string"), "impId")
         return seen.withColumn("impId", own_id)
 
-    now = valid_clicks(imps, clicks, policy).withColumn("_t", t).withColumn("_hour", hour_of(F.col("_t")))
+    now = valid_clicks(*sides, policy).withColumn("_t", t).withColumn("_hour", hour_of(F.col("_t")))
     marks = again.withColumn("_changed", F.lit(True))
     is_part = (now.impId == marks.impId) & (now._hour == marks._hour) & (now._t >= marks._part) & (now._t <= marks._end)
     unchanged = F.col("_changed").isNull().cast("long")

@@ -52,6 +52,21 @@ def test_late_records_correct_the_first_report(spark):
     assert rows == {(0, "A"): (2, 2, 0), (0, "B"): (0, 1, 1), (1, "C"): (1, 0, -1)}
 
 
+def test_records_are_decoded_once_for_the_corrections(spark):
+    """Counts how often each made-up record is read."""
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(ad):
+        reads.add(1)
+        return ad
+
+    imps = _arrived(spark, [(imp(f"i{n}", 100, "A", n), 101) for n in range(20)], decode.decode_impressions)
+    clicks = _arrived(spark, [(click(f"i{n}", 110, n), 4000) for n in range(20)], decode.decode_clicks)
+    imps = imps.withColumn("adId", F.udf(counted, "string").asNondeterministic()("adId"))
+    assert [tuple(r)[1:] for r in policies.hourly_corrections(imps, clicks).collect()] == [("A", 0, 20, 20)]
+    assert reads.value == 20
+
+
 def test_audit_finds_each_fault(spark):
     imps = decode.decode_impressions(to_df(spark, [imp(k, 0, "A", n) for n, k in enumerate("abcd")] + [imp("a", 0, "A", 9)]))
     clicks = decode.decode_clicks(to_df(spark, [click(k, 5, n) for n, k in enumerate("abcd")]))
