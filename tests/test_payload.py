@@ -6,7 +6,7 @@ import pytest
 
 from adpulse.config import Topics
 from adpulse.operators import decode
-from adpulse.schemas import CLICK, JOINED_CLICK
+from adpulse.schemas import CLICK, JOINED_CLICK, MESSAGE_SCHEMA
 from helpers import T0_MS, message, to_df
 
 CASES = [
@@ -74,3 +74,9 @@ def test_bytes_that_are_not_utf8(spark):
     assert decode.validate(df, CLICK).collect()[0]["status"] == "malformed"
     r = decode.decode_clicks(df).collect()[0]
     assert r["impId"] is None and r["timestamp"] is None
+
+
+def test_payload_is_parsed_once(spark):
+    messages = spark.createDataFrame([], MESSAGE_SCHEMA)
+    for decoded in (decode.decode_impressions(messages), decode.decode_joined(messages), decode.validate(messages, CLICK)):
+        assert decoded._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
