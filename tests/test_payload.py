@@ -3,8 +3,10 @@
 The payloads are invented for the test, some deliberately broken."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from adpulse.config import Topics
+from adpulse.functions.payload import plain_fields, typed_fields, with_payload_fields
 from adpulse.operators import decode
 from adpulse.schemas import CLICK, JOINED_CLICK, MESSAGE_SCHEMA
 from helpers import T0_MS, message, to_df
@@ -80,3 +82,19 @@ def test_payload_is_parsed_once(spark):
     messages = spark.createDataFrame([], MESSAGE_SCHEMA)
     for decoded in (decode.decode_impressions(messages), decode.decode_joined(messages), decode.validate(messages, CLICK)):
         assert decoded._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
+
+
+def test_plain_payloads_decode_like_all_others(spark):
+    """Payloads made up for the test, some of them corrupted on purpose."""
+    plain = ['{"impId":"a","clickUrl":"","timestamp":0}', '{ "impId" : "é 😀 {,:}" , "clickUrl": " , " ,"timestamp" : -12 }',
+             '{"impId":"null","clickUrl":"a:b","timestamp":999999999999999999}']
+    others = ['{"impId":"a","clickUrl":"u","timestamp":1}{', '{"impId":"a","clickUrl":"u","timestamp":1}\n', '{"impId":"a","clickUrl":"u","timestamp":01}',
+              '{"impId":"a","impId":"b","clickUrl":"u","timestamp":1}', '{"impId":"a\\"","clickUrl":"u","timestamp":1}', '{"impId":"a","timestamp":1}',
+              '{"impId":"a","clickUrl":null,"timestamp":1}', '{"impId":7,"clickUrl":"u","timestamp":"1"}', '{"timestamp":1,"clickUrl":"u","impId":"a"}',
+              '{"impId":"a\tb","clickUrl":"u","timestamp":1}', '{"impId":"a","clickUrl":"u","timestamp":9223372036854775808}', "", None]
+    rows = [(n, v if v is None else v.encode()) for n, v in enumerate([*plain, *others])] + [(99, b'{"impId":"\xff","clickUrl":"u","timestamp":1}')]
+    df = spark.createDataFrame(rows, "n int, value binary")
+    read_fast = df.select("n", plain_fields(F.col("value"), CLICK).isNotNull().alias("fast")).where("fast")
+    assert sorted(r.n for r in read_fast.collect()) == list(range(len(plain)))
+    strict = with_payload_fields(df).select("n", *typed_fields(CLICK))
+    assert sorted(decode.decode_clicks(df, keep=["n"]).collect()) == sorted(strict.collect())
