@@ -37,6 +37,9 @@ def start_budgets(clicks: DataFrame, budget: int, path: str, checkpoint: str, tr
         spark = batch.sparkSession
         new = batch.where("adId IS NOT NULL").select(utc_day(F.col("timestamp")).alias("day"), "adId", "timestamp").persist()
         days = [r.day for r in new.select("day").distinct().collect()]
+        if not days:  # only the watermark moved: no ad has changed
+            new.unpersist()
+            return
         before = _known(spark, path).where(F.col("day").isin(days) & (F.col("batch") < batch_id))
         before = latest_revisions(before.withColumnRenamed("batch", "batch_id"), AD_DAY).join(
             new.select(*AD_DAY).distinct(), AD_DAY, "left_semi")

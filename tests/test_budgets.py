@@ -21,6 +21,7 @@ def test_late_clicks_move_the_moment_back_and_retries_count_once(spark):
         return sorted((r.adId, r.day.isoformat(), int(r.at) - DAY, r.clicks, r.over) for r in
                       spent_budgets(spark, f"{root}/out", 3).withColumn("at", F.unix_seconds("reached_at")).collect())
 
+    assert arrive((None, 4)) == [] and not os.path.exists(f"{root}/out")  # nothing is written for no ad
     assert arrive(("a", 10), ("a", 20), ("b", 5), (None, 1), (None, 2), (None, 3)) == []
     assert arrive(("a", 40), ("b", 86_400), ("b", 86_401)) == [("a", "2024-01-01", 40, 3, 0)]
     late = [("a", "2024-01-01", 20, 5, 2), ("b", "2024-01-02", 86_402, 3, 0)]
